@@ -40,6 +40,13 @@ def evolve_schema(df: DataFrame, existing: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 class Lake:
     """Bronze, silver and gold tables stored as Parquet folders under ``root``."""
 
