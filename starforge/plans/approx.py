@@ -1,6 +1,6 @@
 """Estimates with stated error bounds over the order-line fact.
 
-Each estimate is a mergeable aggregate (HyperLogLog++, Greenwald-Khanna
+Each estimate is a mergeable aggregate (DataSketches HLL, Greenwald-Khanna
 quantile summaries) or a Bernoulli sample, so it is computed map-side per
 partition and merged, without shuffling the lines themselves.
 """
@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from starforge.plans.reports import UNKNOWN
 
-# Relative standard deviation of the distinct-count sketch; five of them stay within 5%.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's register count: relative standard error about 0.8%,
+# so six standard errors stay within 5%; small counts are kept exactly in list mode.
+DISTINCT_LG_K = 14
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def daily_distinct_customers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL customers per order day (0 when all are NULL)."""
+def daily_distinct_customers(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct non-NULL customers per order day (0 when all are NULL).
+
+    The HLL sketch keeps exact lists of hashes while a day is small and
+    switches to registers only for large days, so small counts carry no
+    collision error; sketches of days can be unioned into weeks or months.
+    """
+    sketch = F.hll_sketch_agg("customer_id", lg_k)
     return (fact.where(F.col("transaction_date").isNotNull())
             .groupBy("transaction_date")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
                  .alias("distinct_customers_est")))
 
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import bronze, gold, silver
-from starforge.session import use_utc
+from starforge.session import prepare_session
 from starforge.sources import schemas
 from starforge.sources.feeds import feed_path, read_table_feed
 
@@ -24,7 +24,7 @@ class Star:
     """Raw feeds in ``source_dir`` (one Parquet table per feed) and the layers built on them."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: datetime | None = None):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of

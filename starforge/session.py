@@ -14,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -31,10 +32,19 @@ def build_session(master: str | None = None, app_name: str = "starforge",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Read and write clock values as UTC, as every feed stores them."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+# Session settings the jobs' results depend on: clock values are UTC, and a JSON
+# document that repeats a key is still a document (the last value wins).
+RESULT_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the settings that the jobs' results depend on."""
+    for key, value in RESULT_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
