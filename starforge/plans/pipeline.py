@@ -9,6 +9,7 @@ the lake so that the resumed tables carry the same times as the finished ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -60,13 +61,24 @@ def refresh(star: Star, lake: Lake, tables: Sequence[tuple[str, str]], resume: b
     same load time. The stored fact's row count is checked against silver.
     """
     star.as_of = lake.start_run(star.as_of) if resume else (star.as_of or datetime.now().astimezone())
-    counts = {}
-    for layer, name in tables:
+
+    def store(table: tuple[str, str]) -> int:
+        layer, name = table
         if resume and lake.exists(layer, name):
             stored = lake.read(layer, name)
         else:
             stored = lake.write(build_table(star, lake, layer, name), layer, name)
-        counts[(layer, name)] = stored.count()
+        return stored.count()
+
+    # Tables of one layer do not read each other, so they are built as concurrent
+    # Spark jobs; each layer starts once the layer it reads is stored.
+    counts = {}
+    for layer in ("bronze", "silver", "gold"):
+        batch = [t for t in tables if t[0] == layer]
+        with ThreadPoolExecutor(max_workers=max(1, len(batch))) as pool:
+            for table, n in zip(batch, pool.map(store, batch)):
+                counts[table] = n
+    counts = {t: counts[t] for t in tables}
     if ("gold", "fact_order_items") in counts:
         expected = counts.get(("silver", "order_items"), lake.read("silver", "order_items").count())
         if counts[("gold", "fact_order_items")] != expected:

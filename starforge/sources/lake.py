@@ -40,6 +40,17 @@ def evolve_schema(df: DataFrame, existing: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Gather each partition value's rows before a partitioned write.
+
+    Without it every task writes a file into every partition value it holds
+    (tasks x values small files). A rebalance lets adaptive execution size the
+    output: small values share a task and a value too large for one task is
+    split across several, so one hot value does not become one huge task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
@@ -109,6 +120,8 @@ class Lake:
         """Replace the table's rows with ``df``; return the stored table read back."""
         if merge_schema and self._exists(f"{self.path(layer, name)}/{_SCHEMA_FILE}"):
             df = evolve_schema(df, self.schema(layer, name))
+        if partition_by:
+            df = clustered(df, partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
@@ -121,7 +134,7 @@ class Lake:
         """Replace only the partitions that ``df`` has rows for; keep all others."""
         if self._exists(f"{self.path(layer, name)}/{_SCHEMA_FILE}"):
             df = evolve_schema(df, self.schema(layer, name))
-        (df.write.mode("overwrite").format("parquet")
+        (clustered(df, partition_by).write.mode("overwrite").format("parquet")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
          .save(self.path(layer, name)))
         self._write_text(f"{self.path(layer, name)}/{_SCHEMA_FILE}", df.schema.json())
@@ -133,6 +146,14 @@ class Lake:
         df.write.mode("append").format("parquet").save(self.path(layer, name))
         self._write_text(f"{self.path(layer, name)}/{_SCHEMA_FILE}", df.schema.json())
 
+    def write_sql(self, sql: str, layer: str, name: str, **frames: DataFrame) -> DataFrame:
+        """Replace a table with the result of a SQL query over named frames.
+
+        The frames are bound as query parameters (``{name}`` in the text), so
+        no session-wide view is created and concurrent jobs cannot clash.
+        """
+        return self.write(self.spark.sql(sql, **frames), layer, name)
+
     # -- runs --
     def start_run(self, as_of: datetime | None = None) -> datetime:
         """The run's shared load time; a restarted run gets back the time it started with."""

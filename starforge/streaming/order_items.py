@@ -28,15 +28,21 @@ from starforge.sources.feeds import bind_by_position, relative_path
 ORDER_KEY = ["order_id", "item_seq"]
 
 
-def landing_stream(spark: SparkSession, files_glob: str, landing_root: str,
+def landing_stream(spark: SparkSession, landing_dir: str, landing_root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly landed order-line CSV files as a stream of text rows with ``source_file``."""
+    """Newly landed order-line CSV files under ``landing_dir`` (any depth of dated
+    folders) as a stream of text rows with ``source_file`` relative to ``landing_root``.
+
+    Files are found by a recursive listing filtered on the ``.csv`` suffix,
+    which is far cheaper than expanding a multi-level glob on every trigger.
+    """
     reader = (spark.readStream.schema(schemas.text_schema(schemas.ORDER_ITEMS))
               .option("header", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(files_glob)
+    raw = reader.csv(landing_dir)
     return raw.select(*bind_by_position(raw, schemas.ORDER_ITEMS),
                       relative_path(F.col("_metadata.file_path"), landing_root).alias("source_file"))
 

@@ -79,3 +79,14 @@ def test_upsert_twice_changes_nothing(spark, sf0001):
     assert sorted(map(tuple, twice.collect()), key=str) == a
     keys = bronze.select("order_id", "item_seq").distinct().count()
     assert len(a) == keys
+
+
+def test_write_sql_binds_frames(spark):
+    lake = Lake.for_run(spark, "test-sql")
+    brands = spark.createDataFrame([("BR1", "GRCY"), ("BR2", "XXX")], "brand_code string, category_code string")
+    cats = spark.createDataFrame([("GRCY", "Grocery")], "category_code string, category_name string")
+    out = lake.write_sql("""
+        WITH paired AS (SELECT b.brand_code, c.category_name FROM {brands} b
+                        JOIN {cats} c ON b.category_code = c.category_code)
+        SELECT * FROM paired""", "gold", "pairs", brands=brands, cats=cats)
+    assert [tuple(r) for r in out.collect()] == [("BR1", "Grocery")]

@@ -45,7 +45,7 @@ def land(root, files):
 def test_bronze_and_fact_streams_resume_exactly(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     root = os.path.join(base, "landing-root")
-    glob = f"{root}/landing/order_items/*/*/*/*.csv"
+    glob = f"{root}/landing/order_items"
     paths = {k: os.path.join(base, k) for k in ("bronze", "bronze_ck", "fact", "fact_ck", "hour", "hour_ck")}
     for wave in (WAVE_1, WAVE_2):
         land(root, wave)
@@ -101,7 +101,7 @@ def test_snapshot_stream_keeps_latest_accepted(spark):
     table, ck = f"{base}/table", f"{base}/ck"
     for i, rows in enumerate(waves):
         spark.createDataFrame(rows, schema).write.parquet(f"{base}/in/wave={i}")
-        snap_streams.stream_snapshots(snap_streams.reply_stream(spark, f"{base}/in/*/*.parquet"), table, ck)
+        snap_streams.stream_snapshots(snap_streams.reply_stream(spark, f"{base}/in"), table, ck)
     got = [(r["feed"], r["response_id"]) for r in snap_streams.read_snapshots(spark, table).collect()]
     assert got == [("aqi", 3)]
     batch = latest_accepted(spark.createDataFrame([r for w in waves for r in w], schema))
