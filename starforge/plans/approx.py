@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.plans.reports import UNKNOWN
+from starforge.session import materialize
 
 # log2 of the distinct-count sketch's register count: relative standard error about 0.8%,
 # so six standard errors stay within 5%; small counts are kept exactly in list mode.
@@ -59,11 +60,12 @@ def top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The per-product counts are exact: counting by product is one partial
     aggregation whose output is bounded by the catalogue, which is cheaper
-    and tighter than any sketch of it.
+    and tighter than any sketch of it. The counts are kept once and the total
+    is summed from them, so the lines are read a single time.
     """
-    lines = fact.where(F.col("product_id").isNotNull())
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.count()
+    counts = materialize(fact.where(F.col("product_id").isNotNull())
+                         .groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.where(F.col("n") >= F.lit(min_share * total))
             .select("product_id", F.col("n").cast("double").alias("lines_est"),
                     (F.col("n") / F.lit(float(total))).alias("share_est")))
