@@ -370,3 +370,18 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coupon_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.coupon_propensity_model(_fact(spark, source_dir))
+
+
+# -- further reports --------------------------------------------------------------------------
+
+def order_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_key_conflicts(Star(spark, source_dir).feed("order_items"))
+
+
+def market_price_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_documents.market_price_monthly(market_price_readings(spark, source_dir))
+
+
+def snapshot_document_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_documents.snapshot_document_stats(
+        snapshots.latest_accepted(Star(spark, source_dir).responses()))

@@ -600,3 +600,24 @@ dev AS (SELECT b.*, m.median_inr, abs(b.price_inr - m.median_inr) AS d FROM base
 mad AS (SELECT product_id, quantile_disc(d, 0.5) AS mad_inr FROM dev GROUP BY 1)
 SELECT transaction_id, seq_no, product_id, price_inr, median_inr, mad_inr
 FROM dev JOIN mad USING (product_id) WHERE mad_inr > 0 AND d > 5 * mad_inr"""
+
+ORDER_KEY_CONFLICTS_SQL = r"""
+SELECT order_id, item_seq, count(*) AS rows,
+       count(DISTINCT [dt, order_ts, customer_id, product_id, quantity, unit_price_currency,
+                       unit_price, discount_pct, tax_amount, channel, coupon_code]::VARCHAR) AS payloads,
+       count(DISTINCT source_file) AS files, min(source_file) AS first_file, max(source_file) AS last_file,
+       CASE WHEN count(DISTINCT [dt, order_ts, customer_id, product_id, quantity, unit_price_currency,
+                       unit_price, discount_pct, tax_amount, channel, coupon_code]::VARCHAR) > 1
+            THEN 'conflict' ELSE 'repeat' END AS kind
+FROM order_items GROUP BY 1, 2 HAVING count(*) > 1"""
+
+SNAPSHOT_DOCUMENT_STATS_SQL = "WITH " + SNAPSHOTS_CTE + r""",
+d AS (
+  SELECT feed, strftime(snapshot_date, '%Y-%m') AS month, octet_length(encode(body)) AS bytes,
+         CASE WHEN json_type(body, '$.records') = 'ARRAY' THEN json_array_length(body, '$.records') END AS n
+  FROM snaps
+)
+SELECT feed, month, count(*) AS snapshots, avg(bytes) AS avg_bytes, max(bytes) AS max_bytes,
+       min(n) AS min_records, max(n) AS max_records, CAST(sum(n) AS BIGINT) AS records,
+       count(*) FILTER (WHERE n IS NULL) AS without_records
+FROM d GROUP BY 1, 2"""

@@ -180,3 +180,28 @@ def parse_failures_by_column(raw_items: DataFrame, raw_products_text: DataFrame)
     }
     return _failures(raw_items, "order_items", order_parsed).unionByName(
         _failures(raw_products_text, "products", product_parsed))
+
+
+ORDER_PAYLOAD = ["dt", "order_ts", "customer_id", "product_id", "quantity", "unit_price_currency",
+                 "unit_price", "discount_pct", "tax_amount", "channel", "coupon_code"]
+
+
+def order_key_conflicts(raw_items: DataFrame) -> DataFrame:
+    """Raw order-line keys landed more than once, split into exact repeats and conflicts.
+
+    Per repeated raw (order_id, item_seq): rows, distinct payloads (the 11
+    business fields compared exactly, NULL as a value), distinct landing files,
+    the first and last landing file, and ``kind``: 'repeat' when every row
+    carries the same payload, 'conflict' when they differ (a correction or a
+    clash, where the choice of surviving row matters). One aggregation on the
+    key, partially aggregated before the shuffle.
+    """
+    payload = F.struct(*[F.col(c) for c in ORDER_PAYLOAD])
+    per_key = (raw_items.groupBy("order_id", "item_seq")
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_distinct(F.to_json(payload)).alias("payloads"),
+                    F.count_distinct("source_file").alias("files"),
+                    F.min("source_file").alias("first_file"),
+                    F.max("source_file").alias("last_file")))
+    return (per_key.where(F.col("rows") > 1)
+            .withColumn("kind", F.when(F.col("payloads") > 1, F.lit("conflict")).otherwise(F.lit("repeat"))))

@@ -64,3 +64,23 @@ def test_models_produce_scores(spark, sf0001):
     assert len(fc) == analytics.FORECAST_DAYS
     probs = [r["coupon_probability"] for r in analytics.coupon_propensity_model(fact).collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_market_price_monthly_against_readings(spark, sf001):
+    from starforge import jobs
+    readings = jobs.market_price_readings(spark, sf001).collect()
+    monthly = {(r["commodity"], r["variety"], r["month"]): r for r in jobs.market_price_monthly(spark, sf001).collect()}
+    groups = {}
+    for r in readings:
+        groups.setdefault((r["commodity"], r["variety"], r["snapshot_date"].strftime("%Y-%m")), []).append(r)
+    assert set(groups) == set(monthly)
+    for key, rows in groups.items():
+        got = monthly[key]
+        assert got["readings"] == len(rows)
+        full = {(r["state"], r["district"], r["market"]) for r in rows
+                if None not in (r["state"], r["district"], r["market"])}
+        assert got["markets"] == len(full)
+        modal = sorted(r["modal_price"] for r in rows if r["modal_price"] is not None)
+        if modal:
+            assert modal[0] <= got["median_modal_price"] <= modal[-1]
+            assert abs(got["avg_modal_price"] - sum(modal) / len(modal)) < 1e-6 * max(1.0, abs(modal[-1]))

@@ -53,6 +53,8 @@ PAIRS = {
     "astronomy_picture_catalog": (jobs.astronomy_picture_catalog, duckdb_sql.ASTRONOMY_PICTURE_CATALOG_SQL),
     "frequent_product_pairs": (jobs.frequent_product_pairs, duckdb_sql.FREQUENT_PRODUCT_PAIRS_SQL),
     "price_outlier_lines": (jobs.price_outlier_lines, duckdb_sql.PRICE_OUTLIER_LINES_SQL),
+    "order_key_conflicts": (jobs.order_key_conflicts, duckdb_sql.ORDER_KEY_CONFLICTS_SQL),
+    "snapshot_document_stats": (jobs.snapshot_document_stats, duckdb_sql.SNAPSHOT_DOCUMENT_STATS_SQL),
 }
 
 
