@@ -87,20 +87,25 @@ def refresh(star: Star, lake: Lake, tables: Sequence[tuple[str, str]], resume: b
     return star.spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def store_table(star: Star, lake: Lake, layer: str, name: str, upstream: bool = True) -> DataFrame:
-    """Store one table (and, with ``upstream``, the stored layers it reads); return it read back."""
-    order = {"bronze": 0, "silver": 1, "gold": 2}
-    needed = [t for t in STAR_TABLES if t == (layer, name)]
-    if upstream:
-        deps = {
-            "dim_products": ["products", "brands", "categories"],
-            "dim_customers": ["customers"],
-            "dim_date": ["calendar"],
-            "fact_order_items": ["order_items"],
-        }.get(name, [name])
-        needed = [(lay, n) for lay, n in STAR_TABLES
-                  if (n in deps and order[lay] < order[layer]) or (lay, n) == (layer, name)]
-    refresh(star, lake, needed)
+# Silver feeds that each gold table reads.
+GOLD_INPUTS = {
+    "dim_products": ["products", "brands", "categories"],
+    "dim_customers": ["customers"],
+    "dim_date": ["calendar"],
+    "fact_order_items": ["order_items"],
+}
+
+
+def tables_for(layer: str, name: str) -> list[tuple[str, str]]:
+    """The table and the stored tables of earlier layers that it is built from, in build order."""
+    feeds = GOLD_INPUTS.get(name, [name])
+    earlier = {"bronze": [], "silver": ["bronze"], "gold": ["bronze", "silver"]}[layer]
+    return [(lay, feed) for lay in earlier for feed in feeds] + [(layer, name)]
+
+
+def store_table(star: Star, lake: Lake, layer: str, name: str) -> DataFrame:
+    """Store one table and the layers it reads (each replaced whole); return it read back."""
+    refresh(star, lake, tables_for(layer, name))
     return lake.read(layer, name)
 
 
