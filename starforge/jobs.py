@@ -128,16 +128,9 @@ def api_snapshot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshots.snapshot_keys(Star(spark, source_dir).responses())
 
 
-def _land(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
-    responses = Star(spark, source_dir).responses()
-    lake = Lake.for_run(spark, label)
-    lake.write(snapshots.rejected(responses), "landing", "rejected_responses")
-    return lake.overwrite_partitions(snapshots.latest_accepted(responses), "landing", "snapshots",
-                                     ["feed", "snapshot_date"])
-
-
 def land_api_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _land(spark, source_dir, "land_api_snapshots")
+    return snapshots.land_snapshots(Star(spark, source_dir).responses(),
+                                    Lake.for_run(spark, "land_api_snapshots"))
 
 
 def api_feed_daily_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,11 +59,10 @@ def test_rerun_replaces_only_landed_days(spark):
     lake = Lake.for_run(spark, "test-landing")
     d1, d2 = dt.datetime(2024, 3, 9, 13), dt.datetime(2024, 3, 10, 13)
     first = replies(spark, [(1, "aqi", d1, 200, '{"v": 1}'), (2, "aqi", d2, 200, '{"v": 2}')])
-    lake.overwrite_partitions(snapshots.latest_accepted(first), "landing", "snapshots",
-                              ["feed", "snapshot_date"])
-    second = replies(spark, [(3, "aqi", d2.replace(hour=20), 200, '{"v": 3}')])
-    out = lake.overwrite_partitions(snapshots.latest_accepted(second), "landing", "snapshots",
-                                    ["feed", "snapshot_date"])
+    snapshots.land_snapshots(first, lake)
+    second = replies(spark, [(3, "aqi", d2.replace(hour=20), 200, '{"v": 3}'), (4, "aqi", d2, 503, None)])
+    out = snapshots.land_snapshots(second, lake)
+    assert [r["response_id"] for r in lake.read("landing", "rejected_responses").collect()] == [4]
     got = sorted((r["snapshot_date"].isoformat(), r["response_id"]) for r in out.collect())
     assert got == [("2024-03-09", 1), ("2024-03-10", 3)]
     assert out.columns == snapshots.SNAPSHOT_COLUMNS
