@@ -621,3 +621,84 @@ SELECT feed, month, count(*) AS snapshots, avg(bytes) AS avg_bytes, max(bytes) A
        min(n) AS min_records, max(n) AS max_records, CAST(sum(n) AS BIGINT) AS records,
        count(*) FILTER (WHERE n IS NULL) AS without_records
 FROM d GROUP BY 1, 2"""
+
+# -- layers, without the load and processing times (they differ per run) -------------------------
+
+_PLAIN_DOUBLE = r"""CASE WHEN regexp_matches({c}, '^-?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST({c} AS DOUBLE) END"""
+_PLAIN_INT = r"""CASE WHEN regexp_matches({c}, '^-?[0-9]+$') THEN TRY_CAST({c} AS INTEGER) END"""
+
+BRONZE_PRODUCTS_TYPED_SQL = r"""
+SELECT product_id, sku, category_code, brand_code, color, size, material, weight_grams, length_cm,
+  """ + _PLAIN_DOUBLE.format(c="width_cm") + r""" AS width_cm,
+  """ + _PLAIN_DOUBLE.format(c="height_cm") + r""" AS height_cm,
+  """ + _PLAIN_INT.format(c="rating_count") + r""" AS rating_count
+FROM products"""
+
+BRONZE_CALENDAR_TYPED_SQL = r"""
+SELECT date, """ + _PLAIN_INT.format(c="year") + r""" AS year, day_name,
+  """ + _PLAIN_INT.format(c="quarter") + r""" AS quarter,
+  """ + _PLAIN_INT.format(c="week_of_year") + r""" AS week_of_year
+FROM calendar"""
+
+SILVER_PRODUCTS_CLEAN_SQL = r"""
+SELECT product_id, sku, upper(category_code) AS category_code, upper(brand_code) AS brand_code, color, size,
+  CASE material WHEN 'Coton' THEN 'Cotton' WHEN 'Ruber' THEN 'Rubber' WHEN 'Alumium' THEN 'Aluminium'
+       ELSE material END AS material,
+  """ + _PLAIN_INT.format(c="replace(weight_grams, 'g', '')") + r""" AS weight_grams,
+  """ + _PLAIN_DOUBLE.format(c="replace(length_cm, ',', '.')") + r""" AS length_cm,
+  """ + _PLAIN_DOUBLE.format(c="width_cm") + r""" AS width_cm,
+  """ + _PLAIN_DOUBLE.format(c="height_cm") + r""" AS height_cm,
+  COALESCE(abs(""" + _PLAIN_INT.format(c="rating_count") + r"""), 0) AS rating_count
+FROM products"""
+
+SILVER_CUSTOMERS_CLEAN_SQL = r"""
+SELECT customer_id, COALESCE(phone, 'N/A') AS phone, country_code, country, state
+FROM customers WHERE customer_id IS NOT NULL"""
+
+SILVER_BRANDS_CLEAN_SQL = "WITH " + DIMENSIONS_CTE + r"""
+SELECT brand_code, brand_name, category_code FROM sil_brands"""
+
+SILVER_CATEGORIES_CLEAN_SQL = "WITH " + DIMENSIONS_CTE + r"""
+SELECT category_code, category_name FROM sil_categories"""
+
+_CALENDAR_ONE = r"""
+cal AS (
+  SELECT CASE WHEN regexp_matches(date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+              THEN CAST(try_strptime(date, '%d-%m-%Y') AS DATE) END AS date,
+         """ + _PLAIN_INT.format(c="year") + r""" AS year, day_name,
+         """ + _PLAIN_INT.format(c="quarter") + r""" AS quarter,
+         """ + _PLAIN_INT.format(c="week_of_year") + r""" AS week_of_year
+  FROM calendar
+),
+cal_one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY year NULLS FIRST, day_name NULLS FIRST,
+                                 quarter NULLS FIRST, week_of_year NULLS FIRST) AS rn FROM cal)
+  WHERE rn = 1
+),
+sil_cal AS (
+  SELECT date, year, upper(day_name[1]) || lower(day_name[2:]) AS day_name,
+         'Q' || quarter || '-' || year AS quarter,
+         'Week' || abs(week_of_year) || '-' || year AS week
+  FROM cal_one
+)"""
+
+SILVER_CALENDAR_CLEAN_SQL = "WITH " + _CALENDAR_ONE + "\nSELECT * FROM sil_cal"
+
+GOLD_DIM_DATE_CLEAN_SQL = "WITH " + _CALENDAR_ONE + r"""
+SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_id, date, year,
+       monthname(date) AS month_name, day_name,
+       CASE WHEN day_name IN ('Saturday', 'Sunday') THEN 1 ELSE 0 END AS is_weekend, quarter, week
+FROM sil_cal"""
+
+GOLD_DIM_CUSTOMERS_CLEAN_SQL = "WITH " + DIMENSIONS_CTE + r"""
+SELECT country, state, customer_id, phone, country_code, region FROM dim_customers"""
+
+GOLD_DIM_PRODUCTS_CLEAN_SQL = "WITH " + DIMENSIONS_CTE + r""",
+sp AS (""" + SILVER_PRODUCTS_CLEAN_SQL + r""")
+SELECT sp.product_id, sp.sku, sp.category_code, COALESCE(pr.category_name, 'Not Available') AS category_name,
+       sp.brand_code, COALESCE(pr.brand_name, 'Not Available') AS brand_name, sp.color, sp.size, sp.material,
+       sp.weight_grams, sp.length_cm, sp.width_cm, sp.height_cm, sp.rating_count
+FROM sp LEFT JOIN pairs pr ON sp.brand_code = pr.brand_code"""
+
+SILVER_ORDER_ITEMS_CLEAN_SQL = "WITH " + SILVER_ORDER_ITEMS_CTE + "\nSELECT * FROM silver_items"
