@@ -56,6 +56,17 @@ def test_lower_median(spark):
         assert got[g] == (vals[math.ceil(len(vals) / 2) - 1], len(vals))
 
 
+def test_lower_median_of_a_hot_group_spread_over_slices(spark):
+    rng = random.Random(9)
+    rows = [("hot", float(rng.randint(0, 400))) for _ in range(3000)]  # many ties, many values
+    rows += [("cold", 5.0), ("cold", 1.0), (None, 2.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["median"], r["n"]) for r in lower_median(df, ["g"], "v", slices=7).collect()}
+    for g in ("hot", "cold", None):
+        vals = sorted(v for k, v in rows if k == g)
+        assert got[g] == (vals[math.ceil(len(vals) / 2) - 1], len(vals))
+
+
 def test_frequent_pairs_match_brute_force(spark):
     rng = random.Random(11)
     items = [f"p{i}" for i in range(12)]
