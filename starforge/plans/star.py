@@ -64,3 +64,27 @@ class Star:
 
     def dim_date(self) -> DataFrame:
         return gold.gold_dim_date(self.silver("calendar"))
+
+
+class StoredStar:
+    """The gold tables of a refreshed lake, read back instead of rebuilt.
+
+    Reports take the fact and dimensions as DataFrames, so on a schedule the
+    star is refreshed once and every report scans only the stored columns it
+    needs, e.g. ``reports.revenue_by_day(StoredStar(lake).fact())``.
+    """
+
+    def __init__(self, lake):
+        self.lake = lake
+
+    def fact(self) -> DataFrame:
+        return self.lake.read("gold", "fact_order_items")
+
+    def dim_products(self) -> DataFrame:
+        return self.lake.read("gold", "dim_products")
+
+    def dim_customers(self) -> DataFrame:
+        return self.lake.read("gold", "dim_customers")
+
+    def dim_date(self) -> DataFrame:
+        return self.lake.read("gold", "dim_date")

@@ -90,3 +90,15 @@ def test_write_sql_binds_frames(spark):
                         JOIN {cats} c ON b.category_code = c.category_code)
         SELECT * FROM paired""", "gold", "pairs", brands=brands, cats=cats)
     assert [tuple(r) for r in out.collect()] == [("BR1", "Grocery")]
+
+
+def test_reports_from_the_stored_star_match_the_rebuilt_one(spark, sf0001):
+    from starforge.plans import reports
+    from starforge.plans.star import StoredStar
+    lake = Lake.for_run(spark, "test-stored-star")
+    pipeline.refresh(Star(spark, sf0001), lake, pipeline.STAR_TABLES)
+    stored = StoredStar(lake)
+    a = sorted(map(tuple, reports.revenue_by_region_month(stored.fact(), stored.dim_customers()).collect()), key=str)
+    star = Star(spark, sf0001)
+    b = sorted(map(tuple, reports.revenue_by_region_month(star.fact(), star.dim_customers()).collect()), key=str)
+    assert a == b

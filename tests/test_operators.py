@@ -80,6 +80,10 @@ def test_frequent_pairs_match_brute_force(spark):
     rows.append(("o1", None))
     df = spark.createDataFrame(rows, "basket string, item string")
     got = {(r["item_a"], r["item_b"]): r["baskets"] for r in frequent_pairs(df, "basket", "item", 5).collect()}
+    # tiny blocks: every basket is split, as a very large basket would be
+    split = {(r["item_a"], r["item_b"]): r["baskets"]
+             for r in frequent_pairs(df, "basket", "item", 5, block=2).collect()}
+    assert split == got
     baskets = {}
     for b, it in rows:
         if b is not None and it is not None:
