@@ -72,12 +72,18 @@ def top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def sampled_revenue_estimate(fact: DataFrame, fraction: float = 0.01, seed: int | None = 17) -> DataFrame:
-    """Yearly line count and net INR estimated from a Bernoulli sample of the lines."""
+    """Yearly line count and net INR estimated from a Bernoulli sample of the lines.
+
+    Each line is kept independently with probability ``fraction``; the flag is
+    drawn per line and summed in the same pass, so every year with lines is
+    reported, also one where no line happened to be sampled.
+    """
     scale = 1.0 / fraction
-    sample = fact.where(F.col("transaction_date").isNotNull()).sample(
-        withReplacement=False, fraction=fraction, seed=seed)
-    return (sample.groupBy(F.year("transaction_date").cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("sampled_lines"),
-                 F.sum("net_amount_inr").alias("_net"))
+    flagged = (fact.where(F.col("transaction_date").isNotNull())
+               .select(F.year("transaction_date").cast("int").alias("year"), "net_amount_inr",
+                       (F.rand(seed) < F.lit(fraction)).alias("_kept")))
+    return (flagged.groupBy("year")
+            .agg(F.count(F.when(F.col("_kept"), F.lit(1))).alias("sampled_lines"),
+                 F.sum(F.when(F.col("_kept"), F.col("net_amount_inr"))).alias("_net"))
             .select("year", "sampled_lines", (F.col("sampled_lines") * scale).alias("est_lines"),
                     (F.coalesce(F.col("_net"), F.lit(0)) * scale).cast("double").alias("est_net_inr")))

@@ -84,3 +84,18 @@ def test_market_price_monthly_against_readings(spark, sf001):
         if modal:
             assert modal[0] <= got["median_modal_price"] <= modal[-1]
             assert abs(got["avg_modal_price"] - sum(modal) / len(modal)) < 1e-6 * max(1.0, abs(modal[-1]))
+
+
+def test_sampled_estimate_reports_every_year(spark, sf001):
+    fact = Star(spark, sf001).fact()
+    got = {r["year"]: r for r in approx.sampled_revenue_estimate(fact).collect()}
+    years = {r[0] for r in fact.where(F.col("transaction_date").isNotNull())
+             .select(F.year("transaction_date")).distinct().collect()}
+    assert set(got) == years
+    total = fact.where(F.col("transaction_date").isNotNull()).count()
+    sampled = sum(r["sampled_lines"] for r in got.values())
+    assert abs(sampled - 0.01 * total) < 6 * (0.01 * total) ** 0.5 + 1
+    # a year with only a handful of lines still appears, usually with nothing sampled
+    tiny = fact.where(F.col("transaction_date").isNotNull()).limit(3)
+    out = approx.sampled_revenue_estimate(tiny).collect()
+    assert len(out) >= 1
