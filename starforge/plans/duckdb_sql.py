@@ -702,3 +702,41 @@ SELECT sp.product_id, sp.sku, sp.category_code, COALESCE(pr.category_name, 'Not
 FROM sp LEFT JOIN pairs pr ON sp.brand_code = pr.brand_code"""
 
 SILVER_ORDER_ITEMS_CLEAN_SQL = "WITH " + SILVER_ORDER_ITEMS_CTE + "\nSELECT * FROM silver_items"
+
+# -- connected groups, by recursive reachability (fine for test-sized data) -----------------------
+
+CUSTOMER_IDENTITY_GROUPS_SQL = r"""
+WITH RECURSIVE c AS (
+  SELECT customer_id, regexp_replace(COALESCE(phone, 'N/A'), '[^0-9]', '', 'g') AS k
+  FROM customers WHERE customer_id IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst
+  FROM c a JOIN c b ON a.k = b.k WHERE length(a.k) >= 7 AND a.customer_id <> b.customer_id
+),
+ids AS (SELECT DISTINCT customer_id FROM c),
+reach(node, other) AS (
+  SELECT customer_id, customer_id FROM ids
+  UNION
+  SELECT r.node, l.dst FROM reach r JOIN links l ON r.other = l.src
+),
+grp AS (SELECT node, min(other) AS group_id FROM reach GROUP BY node)
+SELECT node AS customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grp"""
+
+PRODUCT_COPURCHASE_CLUSTERS_SQL = "WITH RECURSIVE " + FACT_CTE + r""",
+held AS (SELECT DISTINCT transaction_id, product_id FROM fact
+         WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (
+  SELECT a.product_id AS pa, b.product_id AS pb
+  FROM held a JOIN held b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 5
+),
+links AS (SELECT pa AS src, pb AS dst FROM pairs UNION SELECT pb, pa FROM pairs),
+nodes AS (SELECT DISTINCT src AS p FROM links),
+reach(node, other) AS (
+  SELECT p, p FROM nodes
+  UNION
+  SELECT r.node, l.dst FROM reach r JOIN links l ON r.other = l.src
+),
+grp AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS product_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM grp"""

@@ -55,6 +55,9 @@ PAIRS = {
     "price_outlier_lines": (jobs.price_outlier_lines, duckdb_sql.PRICE_OUTLIER_LINES_SQL),
     "order_key_conflicts": (jobs.order_key_conflicts, duckdb_sql.ORDER_KEY_CONFLICTS_SQL),
     "snapshot_document_stats": (jobs.snapshot_document_stats, duckdb_sql.SNAPSHOT_DOCUMENT_STATS_SQL),
+    "customer_identity_groups": (jobs.customer_identity_groups, duckdb_sql.CUSTOMER_IDENTITY_GROUPS_SQL),
+    "product_copurchase_clusters": (jobs.product_copurchase_clusters,
+                                    duckdb_sql.PRODUCT_COPURCHASE_CLUSTERS_SQL),
 }
 
 
