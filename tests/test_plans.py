@@ -27,3 +27,10 @@ def test_filter_reaches_the_scan(spark, sf001):
     star = Star(spark, sf001)
     plan = plan_text(star.silver("customers"))
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
+
+
+def test_dedup_reduces_repeated_keys_before_the_shuffle(spark, sf001):
+    plan = plan_text(Star(spark, sf001).silver("order_items"))
+    before_shuffle = plan.split("Exchange")[1]
+    assert "partial_min" in before_shuffle
+
