@@ -10,15 +10,12 @@ DataFrame built straight from the feeds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_label
 from starforge.plans import (analytics, approx, feed_documents, pipeline, quality, reports,
                              snapshots)
 from starforge.plans import gold
-from starforge.plans.silver import ORDER_KEY, clean_order_fields
 from starforge.plans.star import RAW_TABLES, Star
-from starforge.operators.dedup import deduplicate
 from starforge.sources.lake import Lake
 
 
@@ -30,90 +27,106 @@ def _stored(spark, source_dir, layer, name, label) -> DataFrame:
 # -- bronze, silver, gold ---------------------------------------------------------------------
 
 def bronze_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines exactly as landed, with landing file and load time; stored as bronze."""
     return _stored(spark, source_dir, "bronze", "order_items", "bronze_order_items")
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product feed with width, height and rating count typed; stored as bronze."""
     return _stored(spark, source_dir, "bronze", "products", "bronze_products")
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer feed as text with lineage; stored as bronze."""
     return _stored(spark, source_dir, "bronze", "customers", "bronze_customers")
 
 
 def bronze_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand feed as text with lineage; stored as bronze."""
     return _stored(spark, source_dir, "bronze", "brands", "bronze_brands")
 
 
 def bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category feed as text with lineage; stored as bronze."""
     return _stored(spark, source_dir, "bronze", "categories", "bronze_categories")
 
 
 def bronze_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar feed with year, quarter and week typed; stored as bronze."""
     return _stored(spark, source_dir, "bronze", "calendar", "bronze_calendar")
 
 
 def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One typed, normalised order line per raw key; stored as silver from stored bronze."""
     return _stored(spark, source_dir, "silver", "order_items", "silver_order_items")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with weights, lengths, codes, materials and rating counts repaired."""
     return _stored(spark, source_dir, "silver", "products", "silver_products")
 
 
 def silver_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cleaned brand per code, category aliases mapped."""
     return _stored(spark, source_dir, "silver", "brands", "silver_brands")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One category per upper-cased code."""
     return _stored(spark, source_dir, "silver", "categories", "silver_categories")
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with an id, missing phones filled."""
     return _stored(spark, source_dir, "silver", "customers", "silver_customers")
 
 
 def silver_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One calendar row per day-first date, with quarter and week labels."""
     return _stored(spark, source_dir, "silver", "calendar", "silver_calendar")
 
 
 def gold_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line fact in INR, built bronze -> silver -> gold and row-count checked."""
     return _stored(spark, source_dir, "gold", "fact_order_items", "gold_fact_order_items")
 
 
 def gold_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with brand and category names."""
     return _stored(spark, source_dir, "gold", "dim_products", "gold_dim_products")
 
 
 def gold_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with sales region."""
     return _stored(spark, source_dir, "gold", "dim_customers", "gold_dim_customers")
 
 
 def gold_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension with integer key, month name and weekend flag."""
     return _stored(spark, source_dir, "gold", "dim_date", "gold_dim_date")
 
 
 def gold_fact_order_items_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with exact decimal money, stored as its own gold table."""
-    star = Star(spark, source_dir)
-    one = deduplicate(star.bronze("order_items"), ORDER_KEY)
-    raw = one.withColumns({f"{c}_raw": F.col(c) for c in ("unit_price", "discount_pct", "tax_amount")})
-    fact = gold.gold_fact_order_items_exact(raw.withColumns(clean_order_fields(raw)))
+    fact = gold.exact_fact_from_bronze(Star(spark, source_dir).bronze("order_items"))
     return Lake.for_run(spark, "gold_fact_order_items_exact").write(
         fact, "gold", "fact_order_items_exact")
 
 
 def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all 16 tables in dependency order; row count per stored table."""
     return pipeline.refresh(Star(spark, source_dir), Lake.for_run(spark, "refresh_star_schema"),
                             pipeline.STAR_TABLES)
 
 
 def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the 13 dimension-side tables; row count per stored table."""
     return pipeline.refresh(Star(spark, source_dir), Lake.for_run(spark, "refresh_dimensions"),
                             pipeline.DIMENSION_TABLES)
 
 
 def refresh_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze, silver and gold order tables; row count per stored table."""
     return pipeline.refresh(Star(spark, source_dir), Lake.for_run(spark, "refresh_order_fact"),
                             pipeline.ORDER_TABLES)
 
@@ -121,41 +134,50 @@ def refresh_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- API replies ------------------------------------------------------------------------------
 
 def validate_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored reply with its verdict: accepted, http_status or invalid_json."""
     return snapshots.validate_responses(Star(spark, source_dir).responses())
 
 
 def api_snapshot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dated storage key of each reply."""
     return snapshots.snapshot_keys(Star(spark, source_dir).responses())
 
 
 def land_api_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the latest accepted document per feed and day (rerun-safe); rejects set aside."""
     return snapshots.land_snapshots(Star(spark, source_dir).responses(),
                                     Lake.for_run(spark, "land_api_snapshots"))
 
 
 def api_feed_daily_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetches, acceptances and rejects per feed and day."""
     return snapshots.feed_daily_status(Star(spark, source_dir).responses())
 
 
 def api_snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed-days without an accepted reply, to fetch again."""
     return snapshots.snapshot_gaps(Star(spark, source_dir).responses())
 
 
 def air_quality_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per station reading of the landed air-quality documents."""
     return feed_documents.air_quality_readings(
         snapshots.latest_accepted(Star(spark, source_dir).responses()))
 
 
 def air_quality_city_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily readings, stations and mean level per city and pollutant."""
     return feed_documents.air_quality_city_daily(air_quality_readings(spark, source_dir))
 
 
 def market_price_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per market and commodity price of the landed market documents."""
     return feed_documents.market_price_readings(
         snapshots.latest_accepted(Star(spark, source_dir).responses()))
 
 
 def astronomy_picture_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per landed picture-of-the-day document."""
     return feed_documents.astronomy_picture_catalog(
         snapshots.latest_accepted(Star(spark, source_dir).responses()))
 
@@ -167,77 +189,95 @@ def _fact(spark, source_dir) -> DataFrame:
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units and net INR per order day."""
     return reports.revenue_by_day(_fact(spark, source_dir))
 
 
 def rolling_7day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net INR per calendar day with a trailing seven-day total."""
     return reports.rolling_7day_revenue(_fact(spark, source_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-order-month cohort buying k months later."""
     return reports.customer_cohort_retention(_fact(spark, source_dir))
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price range and mean per product and currency."""
     return reports.product_price_history(_fact(spark, source_dir))
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by number of lines."""
     return reports.basket_size_distribution(_fact(spark, source_dir))
 
 
 def hourly_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders and net INR by weekday and hour."""
     return reports.hourly_order_profile(_fact(spark, source_dir))
 
 
 def currency_exposure_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net sales per currency, in the currency and in INR."""
     return reports.currency_exposure_by_month(_fact(spark, source_dir))
 
 
 def discount_depth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and units per category code and discount percentage."""
     star = Star(spark, source_dir)
     return reports.discount_depth_by_category(star.fact(), star.dim_products())
 
 
 def returns_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned lines, units and refunded INR per product."""
     return reports.returns_by_product(_fact(spark, source_dir))
 
 
 def channel_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly lines, orders, net INR and line share per channel."""
     return reports.channel_mix_by_month(_fact(spark, source_dir))
 
 
 def coupon_usage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly coupon share of lines and distinct codes used."""
     return reports.coupon_usage_by_month(_fact(spark, source_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest net INR."""
     return reports.top_products_by_revenue(_fact(spark, source_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest net INR."""
     return reports.top_customers_by_revenue(_fact(spark, source_dir))
 
 
 def order_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per order."""
     return reports.order_summaries(_fact(spark, source_dir))
 
 
 def customer_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, spend and activity dates per customer."""
     return reports.customer_order_stats(_fact(spark, source_dir))
 
 
 def weekend_vs_weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and net INR split by the date dimension's weekend flag."""
     star = Star(spark, source_dir)
     return reports.weekend_vs_weekday_revenue(star.fact(), star.dim_date())
 
 
 def revenue_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net INR and buyers per sales region."""
     star = Star(spark, source_dir)
     return reports.revenue_by_region_month(star.fact(), star.dim_customers())
 
 
 def revenue_by_category_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and net INR per category and brand name."""
     star = Star(spark, source_dir)
     return reports.revenue_by_category_brand(star.fact(), star.dim_products())
 
@@ -252,56 +292,68 @@ def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unconvertible_currency_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency texts that leave lines without an INR value."""
     return reports.unconvertible_currency_lines(_fact(spark, source_dir))
 
 
 def preview_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 20 fact rows by order id and line number."""
     return reports.preview_order_lines(_fact(spark, source_dir))
 
 
 # -- data quality -----------------------------------------------------------------------------
 
 def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and column counts of each raw table."""
     star = Star(spark, source_dir)
     return quality.table_shapes({name: star.raw(name) for name in RAW_TABLES})
 
 
 def feed_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every raw column."""
     star = Star(spark, source_dir)
     return quality.feed_null_profile({name: star.raw(name) for name in RAW_TABLES})
 
 
 def duplicate_order_item_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order-line keys found more than once."""
     return quality.duplicate_order_item_keys(Star(spark, source_dir).feed("order_items"))
 
 
 def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids held more than once after cleaning."""
     return quality.duplicate_customer_ids(Star(spark, source_dir).silver("customers"))
 
 
 def duplicate_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids found more than once in the feed."""
     return quality.duplicate_product_ids(Star(spark, source_dir).feed("products"))
 
 
 def distinct_brand_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand category codes left after alias mapping."""
     return quality.distinct_brand_categories(Star(spark, source_dir).feed("brands"))
 
 
 def products_missing_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension rows whose brand or category name was not found."""
     return quality.products_missing_names(Star(spark, source_dir).dim_products())
 
 
 def customers_unmapped_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country/state pairs outside the region table."""
     return quality.customers_unmapped_region(Star(spark, source_dir).dim_customers())
 
 
 def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines whose customer, product or date key the dimensions lack."""
     star = Star(spark, source_dir)
     return quality.fact_orphan_keys(star.fact(), star.dim_customers(), star.dim_products(),
                                     star.dim_date())
 
 
 def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and orders by days between order date and landing date."""
     return quality.late_order_lines(Star(spark, source_dir).feed("order_items"))
 
 
@@ -312,6 +364,7 @@ def quarantine_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_failures_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw texts that failed to parse, per table and column."""
     star = Star(spark, source_dir)
     products = star.raw("products")
     products_text = products.select(*[products[c].cast("string").alias(c) for c in products.columns])
@@ -321,60 +374,74 @@ def parse_failures_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- estimates and models ---------------------------------------------------------------------
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per day (sketch, within 5%)."""
     return approx.daily_distinct_customers(_fact(spark, source_dir))
 
 
 def approx_revenue_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of line INR per category."""
     star = Star(spark, source_dir)
     return approx.revenue_quantiles_by_category(star.fact(), star.dim_products())
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least 1% of lines, with their counts."""
     return approx.top_products(_fact(spark, source_dir))
 
 
 def sampled_revenue_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly lines and net INR estimated from a 1% Bernoulli sample."""
     return approx.sampled_revenue_estimate(_fact(spark, source_dir))
 
 
 def frequent_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least five orders."""
     return analytics.frequent_product_pairs(_fact(spark, source_dir))
 
 
 def product_copurchase_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of products linked by frequent co-purchase."""
     return analytics.product_copurchase_clusters(_fact(spark, source_dir))
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids linked through shared phone numbers."""
     return analytics.customer_identity_groups(Star(spark, source_dir).silver("customers"))
 
 
 def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines priced more than five MADs from the product's median INR price."""
     return analytics.price_outlier_lines(_fact(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and INR spend."""
     return analytics.customer_segments(_fact(spark, source_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net INR forecast for the four weeks after the last order."""
     return analytics.daily_revenue_forecast(_fact(spark, source_dir))
 
 
 def coupon_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's modelled chance of using a coupon."""
     return analytics.coupon_propensity_model(_fact(spark, source_dir))
 
 
 # -- further reports --------------------------------------------------------------------------
 
 def order_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated raw order-line keys, exact repeats versus conflicting payloads."""
     return quality.order_key_conflicts(Star(spark, source_dir).feed("order_items"))
 
 
 def market_price_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly market counts and price spread per commodity and variety."""
     return feed_documents.market_price_monthly(market_price_readings(spark, source_dir))
 
 
 def snapshot_document_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly document counts, sizes and record counts per feed."""
     return feed_documents.snapshot_document_stats(
         snapshots.latest_accepted(Star(spark, source_dir).responses()))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starforge.functions import dates, money
 from starforge.functions.flags import membership_flag, presence_flag
 from starforge.functions.numbers import parse_decimal, percent_text, price_text, scrubbed_text
+from starforge.operators.dedup import deduplicate
 from starforge.operators.joins import attach_parent, bounded_broadcast
+from starforge.plans.silver import ORDER_KEY, clean_order_fields
 from starforge.sources.lookups import (DEFAULT_REGION, NOT_AVAILABLE, SALES_REGIONS,
                                        WEEKEND_DAYS, region_rows)
 
@@ -130,3 +132,15 @@ def gold_fact_order_items_exact(items: DataFrame) -> DataFrame:
     rate = money.rate_for("unit_price_currency", exact=True)
     net_inr = F.ceil(amounts["net_amount"] * rate).cast("bigint")
     return _fact_projection(items, amounts, net_inr, price, pct, tax)
+
+
+def exact_fact_from_bronze(bronze_items: DataFrame) -> DataFrame:
+    """The exact-decimal fact straight from bronze order lines.
+
+    Lines are deduplicated on the raw key as in silver; the raw price,
+    discount and tax text is kept beside the parsed fields so the decimals are
+    read from the same cleaned text as the doubles.
+    """
+    one = deduplicate(bronze_items, ORDER_KEY)
+    raw = one.withColumns({f"{c}_raw": F.col(c) for c in ("unit_price", "discount_pct", "tax_amount")})
+    return gold_fact_order_items_exact(raw.withColumns(clean_order_fields(raw)))
