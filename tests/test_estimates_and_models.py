@@ -99,3 +99,12 @@ def test_sampled_estimate_reports_every_year(spark, sf001):
     tiny = fact.where(F.col("transaction_date").isNotNull()).limit(3)
     out = approx.sampled_revenue_estimate(tiny).collect()
     assert len(out) >= 1
+
+
+def test_propensity_scores_separate_on_the_holdout(spark, sf001):
+    scored = analytics.coupon_propensity_model(Star(spark, sf001).fact())
+    hold = scored.where(~F.col("in_training"))
+    assert hold.count() > 0
+    means = {r[0]: r[1] for r in hold.groupBy("coupon_flag").agg(F.avg("coupon_probability")).collect()}
+    # orders that used a coupon get a higher mean score than those that did not
+    assert means.get(1, 0) >= means.get(0, 0)

@@ -5,6 +5,7 @@ import datetime as dt
 from starforge.plans import snapshots
 from starforge.sources.lake import Lake
 
+# Every reply below is made up for the test, including the broken and cut-off bodies.
 SCHEMA = "response_id bigint, feed string, fetched_at timestamp, status int, body string"
 
 
