@@ -102,3 +102,14 @@ def test_reports_from_the_stored_star_match_the_rebuilt_one(spark, sf0001):
     star = Star(spark, sf0001)
     b = sorted(map(tuple, reports.revenue_by_region_month(star.fact(), star.dim_customers()).collect()), key=str)
     assert a == b
+
+
+def test_rerun_with_the_same_load_time_stores_the_same_rows(spark, sf0001):
+    as_of = dt.datetime(2026, 2, 3, 4, 5, 6, tzinfo=dt.timezone.utc)
+    lakes = [Lake.for_run(spark, f"test-rerun-{i}") for i in range(2)]
+    for lake in lakes:
+        pipeline.refresh(Star(spark, sf0001, as_of), lake, pipeline.STAR_TABLES)
+    for layer, name in pipeline.STAR_TABLES:
+        a, b = (lake.read(layer, name) for lake in lakes)
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (layer, name)
