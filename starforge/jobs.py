@@ -445,3 +445,8 @@ def snapshot_document_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly document counts, sizes and record counts per feed."""
     return feed_documents.snapshot_document_stats(
         snapshots.latest_accepted(Star(spark, source_dir).responses()))
+
+
+def api_fetch_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes each feed was fetched after its daily schedule, per feed and month."""
+    return snapshots.fetch_delays(Star(spark, source_dir).responses())

@@ -85,6 +85,10 @@ SNAPSHOT_NAMES = {
 }
 
 
+# Daily fetch time of each feed, UTC (hour, minute).
+FETCH_SCHEDULE_UTC = {"aqi": (13, 30), "mandi": (13, 30), "nasa": (14, 28)}
+
+
 def region_rows(regions: dict = SALES_REGIONS) -> list[tuple[str, str, str]]:
     """Flatten the nested region mapping to (country, state, region) rows, one per leaf."""
     return [(country, state, region)

@@ -79,3 +79,19 @@ def test_gaps_flag_days_with_only_rejects(spark):
                  for r in snapshots.snapshot_gaps(df).collect())
     assert got == [("aqi", "2024-03-10", 1), ("aqi", "2024-03-11", 0),
                    ("nasa", "2024-03-09", 0), ("nasa", "2024-03-10", 0)]
+
+
+def test_fetch_delays(spark):
+    df = replies(spark, [
+        (1, "aqi", dt.datetime(2024, 3, 9, 13, 30), 200, "{}"),
+        (2, "aqi", dt.datetime(2024, 3, 10, 15, 0), 500, None),
+        (3, "aqi", dt.datetime(2024, 3, 11, 13, 0), 200, "{}"),
+        (4, "nasa", dt.datetime(2024, 3, 9, 14, 58), 200, "{}"),
+        (5, "other", dt.datetime(2024, 3, 9, 14, 58), 200, "{}"),
+    ])
+    got = {r["feed"]: r for r in snapshots.fetch_delays(df).collect()}
+    assert set(got) == {"aqi", "nasa"}
+    aqi = got["aqi"]
+    assert (aqi["month"], aqi["fetches"], aqi["late_fetches"], aqi["max_delay_min"]) == ("2024-03", 3, 1, 90.0)
+    assert aqi["median_delay_min"] == 0.0
+    assert got["nasa"]["max_delay_min"] == 30.0
