@@ -15,7 +15,7 @@ from starforge.functions.dates import month_label
 from starforge.plans import (analytics, approx, feed_documents, pipeline, quality, reports,
                              snapshots)
 from starforge.plans import gold
-from starforge.plans.star import RAW_TABLES, Star
+from starforge.plans.star import RAW_TABLES, Star, feeds_fingerprint
 from starforge.sources.lake import Lake
 
 
@@ -114,9 +114,16 @@ def gold_fact_order_items_exact(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild all 16 tables in dependency order; row count per stored table."""
-    return pipeline.refresh(Star(spark, source_dir), Lake.for_run(spark, "refresh_star_schema"),
-                            pipeline.STAR_TABLES)
+    """Rebuild all 16 tables in dependency order; row count per stored table.
+
+    The finished star is published for these exact feed files, so later
+    reports in the session read its gold tables instead of rebuilding them.
+    """
+    star = Star(spark, source_dir, reuse_published=False)
+    lake = Lake.for_run(spark, "refresh_star_schema")
+    counts = pipeline.refresh(star, lake, pipeline.STAR_TABLES)
+    lake.publish(feeds_fingerprint(spark, source_dir))
+    return counts
 
 
 def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:

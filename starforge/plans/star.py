@@ -15,19 +15,45 @@ from starforge.plans import bronze, gold, silver
 from starforge.session import prepare_session
 from starforge.sources import schemas
 from starforge.sources.feeds import feed_path, read_table_feed
+from starforge.sources.lake import Lake, files_fingerprint
 
 RAW_TABLES = ["order_items", "products", "brands", "categories", "customers", "calendar",
               "api_responses"]
 
 
+GOLD_TABLES = ["fact_order_items", "dim_products", "dim_customers", "dim_date"]
+
+
+def feeds_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Fingerprint of the raw feed files in ``source_dir``."""
+    return files_fingerprint(spark, [feed_path(source_dir, name) for name in RAW_TABLES])
+
+
+def published_star(spark: SparkSession, source_dir: str) -> "StoredStar | None":
+    """The gold tables a full refresh published for exactly these feed files, if any."""
+    lake = Lake.published(spark, feeds_fingerprint(spark, source_dir))
+    if lake is None or not all(lake.exists("gold", t) for t in GOLD_TABLES):
+        return None
+    return StoredStar(lake)
+
+
 class Star:
-    """Raw feeds in ``source_dir`` (one Parquet table per feed) and the layers built on them."""
+    """Raw feeds in ``source_dir`` (one Parquet table per feed) and the layers built on them.
+
+    When a full refresh has published a star for exactly these feed files
+    (same names, sizes and modification times), the fact and dimensions are
+    read from its stored gold tables instead of being rebuilt: refresh once,
+    report many times. ``reuse_published=False``, or a fixed ``as_of``,
+    always builds from the feeds.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: datetime | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: datetime | None = None,
+                 reuse_published: bool = True):
         prepare_session(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self._stored = published_star(spark, source_dir) if reuse_published and as_of is None else None
 
     def raw(self, name: str) -> DataFrame:
         """A table exactly as given."""
@@ -53,16 +79,24 @@ class Star:
         return silver.BUILDERS[name](self.bronze(name))
 
     def fact(self) -> DataFrame:
+        if self._stored:
+            return self._stored.fact()
         return gold.gold_fact_order_items(self.silver("order_items"))
 
     def dim_products(self) -> DataFrame:
+        if self._stored:
+            return self._stored.dim_products()
         return gold.gold_dim_products(self.silver("products"), self.silver("brands"),
                                       self.silver("categories"))
 
     def dim_customers(self) -> DataFrame:
+        if self._stored:
+            return self._stored.dim_customers()
         return gold.gold_dim_customers(self.silver("customers"))
 
     def dim_date(self) -> DataFrame:
+        if self._stored:
+            return self._stored.dim_date()
         return gold.gold_dim_date(self.silver("calendar"))
 
 

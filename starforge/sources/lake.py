@@ -9,6 +9,7 @@ marker ``_SUCCESS`` is present, which is what restarts check.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from datetime import datetime, timezone
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.session import run_dir
+from starforge.session import run_dir, shared_dir
 
 _SCHEMA_FILE = "_schema.json"
 _RUN_FILE = "_run.json"
@@ -58,6 +59,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths``: name, length and modification time.
+
+    Equal digests mean the inputs were not changed, added to or removed from.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        entries = []
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                st = files.next()
+                entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        digest.update(repr((path, sorted(entries))).encode("utf-8"))
+    return digest.hexdigest()
+
+
+def _published_marker(spark: SparkSession, key: str) -> str:
+    return f"{shared_dir(spark)}/starforge/published/{key}.json"
+
+
 class Lake:
     """Bronze, silver and gold tables stored as Parquet folders under ``root``."""
 
@@ -154,6 +180,23 @@ class Lake:
         """
         return self.write(self.spark.sql(sql, **frames), layer, name)
 
+    # -- publishing a finished lake for readers --
+    def publish(self, key: str) -> None:
+        """Record this lake as the finished one for inputs with fingerprint ``key``."""
+        self._write_text(_published_marker(self.spark, key), json.dumps({"root": self.root}))
+
+    @classmethod
+    def published(cls, spark: SparkSession, key: str) -> "Lake | None":
+        """The lake last published for fingerprint ``key``, if any."""
+        probe = cls(spark, shared_dir(spark))
+        marker = _published_marker(spark, key)
+        if not probe._exists(marker):
+            return None
+        try:
+            return cls(spark, json.loads(probe._read_text(marker))["root"])
+        except (ValueError, KeyError):
+            return None
+
     # -- runs --
     def start_run(self, as_of: datetime | None = None) -> datetime:
         """The run's shared load time; a restarted run gets back the time it started with."""

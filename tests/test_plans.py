@@ -9,7 +9,7 @@ def plan_text(df):
 
 
 def test_fact_has_one_shuffle_and_no_python(spark, sf001):
-    fact = Star(spark, sf001).fact()
+    fact = Star(spark, sf001, reuse_published=False).fact()
     plan = plan_text(fact)
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -17,20 +17,32 @@ def test_fact_has_one_shuffle_and_no_python(spark, sf001):
 
 
 def test_report_scans_only_needed_columns(spark, sf001):
-    plan = plan_text(reports.returns_by_product(Star(spark, sf001).fact()))
+    plan = plan_text(reports.returns_by_product(Star(spark, sf001, reuse_published=False).fact()))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     read_schema = scan.split("ReadSchema:")[1]
     assert "coupon_code" not in read_schema and "channel" not in read_schema
 
 
 def test_filter_reaches_the_scan(spark, sf001):
-    star = Star(spark, sf001)
+    star = Star(spark, sf001, reuse_published=False)
     plan = plan_text(star.silver("customers"))
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
 
 
 def test_dedup_reduces_repeated_keys_before_the_shuffle(spark, sf001):
-    plan = plan_text(Star(spark, sf001).silver("order_items"))
+    plan = plan_text(Star(spark, sf001, reuse_published=False).silver("order_items"))
     before_shuffle = plan.split("Exchange")[1]
     assert "partial_min" in before_shuffle
 
+
+
+def test_reports_read_a_published_star(spark, sf0001):
+    from starforge import jobs
+    from starforge.plans.star import published_star
+    jobs.refresh_star_schema(spark, sf0001)
+    assert published_star(spark, sf0001) is not None
+    reused = Star(spark, sf0001)
+    assert "Exchange" not in plan_text(reused.fact())
+    rebuilt = Star(spark, sf0001, reuse_published=False)
+    a, b = reused.fact(), rebuilt.fact()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
