@@ -113,3 +113,12 @@ def test_rerun_with_the_same_load_time_stores_the_same_rows(spark, sf0001):
         a, b = (lake.read(layer, name) for lake in lakes)
         assert a.columns == b.columns
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (layer, name)
+
+
+def test_append_merges_schemas(spark):
+    lake = Lake.for_run(spark, "test-append")
+    lake.write(spark.createDataFrame([(1, "x")], "a int, b string"), "bronze", "t")
+    lake.append(spark.createDataFrame([(2, 0.5)], "a int, c double"), "bronze", "t")
+    got = sorted(tuple(r) for r in lake.read("bronze", "t").collect())
+    assert lake.read("bronze", "t").columns == ["a", "b", "c"]
+    assert got == [(1, "x", None), (2, None, 0.5)]
