@@ -53,7 +53,21 @@ class Star:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
-        self._stored = published_star(spark, source_dir) if reuse_published and as_of is None else None
+        self._reuse = reuse_published and as_of is None
+        self._published = None
+        self._looked_up = False
+
+    @property
+    def _stored(self) -> "StoredStar | None":
+        """The published star for these feeds, looked up once and only when the gold layer is asked for.
+
+        The lookup lists the feed files to fingerprint them, so jobs that only
+        read the feeds never pay for it.
+        """
+        if self._reuse and not self._looked_up:
+            self._published = published_star(self.spark, self.source_dir)
+            self._looked_up = True
+        return self._published
 
     def raw(self, name: str) -> DataFrame:
         """A table exactly as given."""
