@@ -105,7 +105,9 @@ class Scanner:
         anchor = anchor[first]
         shape = ((anchor - first) * self.length + last - first).astype(np.uint64)
         whole = _scramble((sums[last + self.length] - sums[first]) * self.down[first]) + _scramble(shape + np.uint64(1))
-        return first + at, last + at, anchor + at, grams[anchor], whole, owner[first].astype(np.int64)
+        # Anchors have small hashes; hashed again they spread evenly over the ranges that compare them.
+        return (first + at, last + at, anchor + at, _scramble(grams[anchor] + np.uint64(1)), whole,
+                owner[first].astype(np.int64))
 
 
 class Block:
