@@ -29,12 +29,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 BLOCK_BYTES = 4 << 20
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 4 << 20
 GRAM = 16
 #: More different runs than this at one anchor are spread by window.
 CROWDED = 64
@@ -167,7 +168,7 @@ class Block:
         doc_of = np.repeat(np.arange(len(self.ids)), self.sizes)
         single = self.single
         if len(single):  # one question for equal windows; positions ascend by id, so the first is the earliest
-            rows = self.data[single[:, None] + np.arange(length)]
+            rows = sliding_window_view(self.data, length)[single]
             group = equal_rows(rows)
             _, lead, self.single_class = np.unique(group, return_index=True, return_inverse=True)
             single = single[lead]
@@ -177,7 +178,7 @@ class Block:
         key = np.concatenate([runs.anchor[self.open], single])
         if not len(first):
             return
-        leading = np.ascontiguousarray(self.data[key[:, None] + np.arange(GRAM)]).view(f"S{GRAM}").ravel()
+        leading = np.ascontiguousarray(sliding_window_view(self.data, GRAM)[key]).view(f"S{GRAM}").ravel()
         place = np.searchsorted(splitters, leading, side="right") if len(splitters) else np.zeros(len(first), int)
         order = np.argsort(place, kind="stable")
         for which in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
@@ -223,11 +224,13 @@ def equal_rows(rows: np.ndarray) -> np.ndarray:
     """A number for each row of bytes, the same for equal rows: multikey sort, eight bytes at a time."""
     padded = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
     padded[:, :rows.shape[1]] = rows
-    words = padded.view(">u8").astype(np.uint64)
+    words = padded.view(">u8")
     group, tied, used = np.zeros(len(rows), np.int64), np.arange(len(rows)), 0
     for word in words.T:
-        tied = tied[np.lexsort((word[tied], group[tied]))]
-        before, value = group[tied], word[tied]
+        value = word[tied].astype(np.uint64)
+        order = np.lexsort((value, group[tied]))
+        tied, value = tied[order], value[order]
+        before = group[tied]
         new = np.ones(len(tied), bool)
         new[1:] = (before[1:] != before[:-1]) | (value[1:] != value[:-1])
         number = np.cumsum(new)
@@ -297,7 +300,7 @@ def _compare_suffixes(table: pa.Table, length: int) -> pa.Table:
     data = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8)
     count = np.concatenate(counts)
     begin = np.concatenate([[0], np.cumsum(count + length - 1)[:-1]])
-    group = equal_rows(data[_expand(begin, begin + count - 1)[:, None] + np.arange(length)])
+    group = equal_rows(sliding_window_view(data, length)[_expand(begin, begin + count - 1)])
     owner = np.repeat(ids, count)
     earliest = np.full(group.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, owner)
@@ -314,7 +317,7 @@ def _splitters(texts: DataFrame, scanner: Scanner, ranges: int) -> np.ndarray:
     runs = scanner.runs(data, np.repeat(np.arange(len(texts_)), [len(t) for t in texts_]))
     if not len(runs.first):
         return np.zeros(0, f"S{GRAM}")
-    leading = np.sort(np.ascontiguousarray(data[runs.anchor[:, None] + np.arange(GRAM)]).view(f"S{GRAM}").ravel())
+    leading = np.sort(np.ascontiguousarray(sliding_window_view(data, GRAM)[runs.anchor]).view(f"S{GRAM}").ravel())
     return np.unique(leading[np.arange(1, ranges) * len(leading) // ranges])
 
 
