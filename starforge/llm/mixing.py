@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.columns import WORD_PATTERN, word_count
 
-_ROWS_PER_RANGE = 20_000
+_ROWS_PER_RANGE = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,

@@ -94,8 +94,9 @@ def close_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
             steps += [F.when(even & (here < 2), cell.bitwiseXOR(F.lit(_bits(1 << 2 * s)))),
                       F.when(even & (here > 0), cell.bitwiseXOR(F.lit(_bits(3 << 2 * s))))]
         cells.append(F.struct(F.lit(part).alias("part"), cell.alias("cell")))
-        probes.append(F.transform(F.array_compact(F.array(*steps)), lambda c, p=part: F.struct(
-            F.lit(p).alias("part"), c.alias("cell"), F.lit(False).alias("home"))))
+        around = F.array_compact(F.array(*steps))
+        probes.append(F.arrays_zip(F.array_repeat(F.lit(part), F.size(around)).alias("part"), around.alias("cell"),
+                                   F.array_repeat(F.lit(False), F.size(around)).alias("home")))
         probes.append(F.array(F.struct(F.lit(part).alias("part"), cell.alias("cell"),
                                        F.lit(True).alias("home"))))
     left = grid.select(F.col("fingerprint").alias("src"), F.inline(F.concat(*probes)))
