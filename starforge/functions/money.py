@@ -47,9 +47,14 @@ def is_priced(currency, rates: Mapping[str, float] = INR_RATES) -> Column:
     return F.coalesce(currency_key(currency).isin(list(rates)), F.lit(False))
 
 
+def _whole(amount: Column) -> Column:
+    """The amount rounded up as bigint; NULL when it does not fit."""
+    return F.when(F.abs(amount) < F.lit(2.0 ** 63), F.ceil(amount).cast("bigint"))
+
+
 def discount_amount(gross, pct) -> Column:
     """ceiling(gross * (pct / 100.0)) as bigint, in whole units of the sale currency."""
-    return F.ceil(as_col(gross) * (as_col(pct) / F.lit(100.0))).cast("bigint")
+    return _whole(as_col(gross) * (as_col(pct) / F.lit(100.0)))
 
 
 def line_amounts(qty, price, pct, tax) -> dict[str, Column]:
@@ -62,12 +67,13 @@ def line_amounts(qty, price, pct, tax) -> dict[str, Column]:
 
 def convert_currency(amount, rate) -> Column:
     """ceiling(amount * rate) as bigint: the INR value rounded up per line."""
-    return F.ceil(as_col(amount) * as_col(rate)).cast("bigint")
+    return _whole(as_col(amount) * as_col(rate))
 
 
 def exact_line_amounts(qty, price, pct, tax) -> dict[str, Column]:
-    """The steps of :func:`line_amounts` in exact decimal arithmetic."""
-    gross = (as_col(qty).cast("decimal(10,0)") * as_col(price)).cast(EXACT_GROSS)
-    discount = F.ceil(gross * as_col(pct) * F.lit(Decimal("0.01"))).cast("bigint")
-    net = (gross - discount.cast("decimal(20,0)") + as_col(tax)).cast(EXACT_NET)
+    """The steps of :func:`line_amounts` in exact decimal arithmetic; what does not fit is NULL."""
+    gross = F.try_multiply(as_col(qty).cast("decimal(10,0)"), as_col(price)).try_cast(EXACT_GROSS)
+    share = F.try_multiply(F.try_multiply(gross, as_col(pct)), F.lit(Decimal("0.01")))
+    discount = F.ceil(share).try_cast("bigint")
+    net = F.try_add(F.try_subtract(gross, discount.cast("decimal(20,0)")), as_col(tax)).try_cast(EXACT_NET)
     return {"gross_amount": gross, "discount_amount": discount, "net_amount": net}

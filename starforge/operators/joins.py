@@ -15,21 +15,6 @@ from pyspark.sql import functions as F
 
 from starforge.operators.frames import fill_defaults
 
-# Row bound under which a side may be broadcast without further checks.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on large
-    inputs; above the bound the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def attach_parent(child: DataFrame, parent: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Inner join: children without a matching parent drop out."""
     return child.join(parent, on, "inner")
@@ -43,16 +28,11 @@ def enrich_dimension(df: DataFrame, attrs: DataFrame, on: Sequence[str] | str,
 
 def lookup_composite(df: DataFrame, lookup: DataFrame, keys: Sequence[str],
                      defaults: Mapping[str, object]) -> DataFrame:
-    """Left join to a small lookup on several exact keys; no match takes the defaults.
-
-    The lookup is broadcast after its size is checked, so the large side is
-    never shuffled for it.
-    """
-    return enrich_dimension(df, bounded_broadcast(lookup), list(keys), defaults)
+    """Left join to a lookup on several exact keys; no match takes the defaults."""
+    return enrich_dimension(df, lookup, list(keys), defaults)
 
 
 def lookup_normalized(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str) -> DataFrame:
     """Left join on the trimmed, upper-cased key; the stored key text is unchanged."""
-    small = bounded_broadcast(lookup)
-    joined = df.join(small, F.upper(F.trim(df[key])) == small[lookup_key], "left")
-    return joined.drop(small[lookup_key])
+    joined = df.join(lookup, F.upper(F.trim(df[key])) == lookup[lookup_key], "left")
+    return joined.drop(lookup[lookup_key])

@@ -27,7 +27,8 @@ def daily_distinct_customers(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> Data
     switches to registers only for large days, so small counts carry no
     collision error; sketches of days can be unioned into weeks or months.
     """
-    sketch = F.hll_sketch_agg("customer_id", lg_k)
+    # The sketch passes over empty strings; with a leading mark the empty id counts like any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col("customer_id")), lg_k)
     return (fact.where(F.col("transaction_date").isNotNull())
             .groupBy("transaction_date")
             .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")

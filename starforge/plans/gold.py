@@ -9,7 +9,7 @@ from starforge.functions import dates, money
 from starforge.functions.flags import membership_flag, presence_flag
 from starforge.functions.numbers import parse_decimal, percent_text, price_text, scrubbed_text
 from starforge.operators.dedup import deduplicate
-from starforge.operators.joins import attach_parent, bounded_broadcast
+from starforge.operators.joins import attach_parent
 from starforge.plans.silver import ORDER_KEY, clean_order_fields
 from starforge.sources.lookups import (DEFAULT_REGION, NOT_AVAILABLE, SALES_REGIONS,
                                        WEEKEND_DAYS, region_rows)
@@ -28,13 +28,13 @@ def gold_dim_products(products: DataFrame, brands: DataFrame, categories: DataFr
     matched on its brand code. The category name is the brand's category's,
     while ``category_code`` stays the product's own. Silver brands and
     categories hold one row per code, so no product row is repeated. The
-    pairing is bounded by the brand feed and is broadcast after a size check.
+    pairing has a row per brand, which adaptive execution broadcasts when small.
     """
     cats = categories.select(F.col("category_code").alias("brand_category"), "category_name")
     pairs = attach_parent(
         brands.select("brand_code", "brand_name", F.col("category_code").alias("brand_category")),
         cats, "brand_category").select("brand_code", "brand_name", "category_name")
-    joined = products.join(bounded_broadcast(pairs), "brand_code", "left")
+    joined = products.join(pairs, "brand_code", "left")
     return joined.select(*[
         F.coalesce(F.col(c), F.lit(NOT_AVAILABLE)).alias(c) if c in ("brand_name", "category_name")
         else F.col(c) for c in DIM_PRODUCT_COLUMNS])
@@ -130,7 +130,7 @@ def gold_fact_order_items_exact(items: DataFrame) -> DataFrame:
     tax = scrubbed_text("tax_amount_raw").try_cast(money.EXACT_PRICE)
     amounts = money.exact_line_amounts("quantity", price, pct, tax)
     rate = money.rate_for("unit_price_currency", exact=True)
-    net_inr = F.ceil(amounts["net_amount"] * rate).cast("bigint")
+    net_inr = F.ceil(F.try_multiply(amounts["net_amount"], rate)).try_cast("bigint")
     return _fact_projection(items, amounts, net_inr, price, pct, tax)
 
 

@@ -197,9 +197,12 @@ def order_key_conflicts(raw_items: DataFrame) -> DataFrame:
     key, partially aggregated before the shuffle.
     """
     payload = F.struct(*[F.col(c) for c in ORDER_PAYLOAD])
-    per_key = (raw_items.groupBy("order_id", "item_seq")
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct(F.to_json(payload)).alias("payloads"),
+    # Equal rows are merged first, so the second step sees each payload and file of a key once.
+    per_row = (raw_items.groupBy("order_id", "item_seq", F.sha2(F.to_json(payload), 256).alias("payload"),
+                                 "source_file").agg(F.count(F.lit(1)).alias("rows")))
+    per_key = (per_row.groupBy("order_id", "item_seq")
+               .agg(F.sum("rows").alias("rows"),
+                    F.count_distinct("payload").alias("payloads"),
                     F.count_distinct("source_file").alias("files"),
                     F.min("source_file").alias("first_file"),
                     F.max("source_file").alias("last_file")))

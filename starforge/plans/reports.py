@@ -153,7 +153,7 @@ def returns_by_product(fact: DataFrame) -> DataFrame:
     return (fact.where(F.col("quantity") < 0)
             .groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("return_lines"),
-                 F.sum(-F.col("quantity")).cast("bigint").alias("returned_units"),
+                 (-F.sum("quantity")).cast("bigint").alias("returned_units"),
                  F.sum("net_amount_inr").alias("refund_inr")))
 
 

@@ -39,11 +39,13 @@ RESULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Streams remember every order-line key they have seen: on disk, not in executor memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Apply the settings that the jobs' results depend on."""
-    for key, value in RESULT_CONF.items():
+    """Apply the settings that the jobs' results and their memory depend on."""
+    for key, value in {**RESULT_CONF, STATE_STORE: RECOMMENDED_CONF[STATE_STORE]}.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 

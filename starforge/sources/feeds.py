@@ -34,6 +34,17 @@ def bind_by_position(df: DataFrame, schema: StructType) -> list[Column]:
             for src, field in zip(df.columns, schema.fields)]
 
 
+# How landed CSV files are written: quotes inside a quoted field are doubled, and such a
+# field may hold line breaks. Batch and streaming readers share these settings.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def source_path() -> Column:
+    """The path of the file each row was read from, as it is named on disk (not percent-encoded)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(path: Column, root: str | None) -> Column:
     """The part of a file path after ``root``; the whole path when no root is given."""
     if not root:
@@ -51,7 +62,7 @@ def read_table_feed(spark: SparkSession, path: str, schema: StructType,
     """
     raw = spark.read.parquet(path)
     source = (F.col(lineage_column) if lineage_column
-              else relative_path(F.col("_metadata.file_path"), relative_to))
+              else relative_path(source_path(), relative_to))
     return raw.select(*bind_by_position(raw, schema), source.alias("source_file"))
 
 
@@ -63,10 +74,8 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType, sep: str =
     :func:`bind_by_position`, so a bad typed field becomes NULL.
     """
     raw = (spark.read.schema(text_schema(schema))
-           .option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    source = relative_path(F.col("_metadata.file_path"), relative_to)
+           .options(**CSV_OPTIONS).option("sep", sep).csv(path))
+    source = relative_path(source_path(), relative_to)
     return raw.select(*bind_by_position(raw, schema), source.alias("source_file"))
 
 

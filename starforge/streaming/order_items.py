@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans import gold, silver
 from starforge.sources import schemas
-from starforge.sources.feeds import bind_by_position, relative_path
+from starforge.sources.feeds import CSV_OPTIONS, bind_by_position, relative_path, source_path
 
 ORDER_KEY = ["order_id", "item_seq"]
 
@@ -37,14 +37,13 @@ def landing_stream(spark: SparkSession, landing_dir: str, landing_root: str,
     which is far cheaper than expanding a multi-level glob on every trigger.
     """
     reader = (spark.readStream.schema(schemas.text_schema(schemas.ORDER_ITEMS))
-              .option("header", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .options(**CSV_OPTIONS)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(landing_dir)
     return raw.select(*bind_by_position(raw, schemas.ORDER_ITEMS),
-                      relative_path(F.col("_metadata.file_path"), landing_root).alias("source_file"))
+                      relative_path(source_path(), landing_root).alias("source_file"))
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from starforge.operators.dedup import deduplicate, duplicate_keys
 from starforge.operators.distribution import frequent_pairs, lower_median
 from starforge.operators.graph import connected_components
-from starforge.operators.joins import bounded_broadcast
 
 
 def union_find_components(edges, nodes):
@@ -110,12 +109,3 @@ def test_duplicate_keys_count_null_as_value(spark):
     df = spark.createDataFrame([(None,), (None,), ("a",), ("b",), ("b",)], "k string")
     got = {r["k"]: r["row_count"] for r in duplicate_keys(df, ["k"]).collect()}
     assert got == {None: 2, "b": 2}
-
-
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in bounded_broadcast(small, 100).join(big, "id")._jdf.queryExecution() \
-        .optimizedPlan().toString().lower()
-    plan = bounded_broadcast(big, 100).join(small.withColumn("x", F.lit(1)), "id")
-    assert "broadcast" not in plan._jdf.queryExecution().optimizedPlan().toString().lower()
