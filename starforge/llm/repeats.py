@@ -311,7 +311,8 @@ def _splitters(texts: DataFrame, scanner: Scanner, ranges: int) -> np.ndarray:
     """Leading bytes that cut the suffixes into about equal ranges, from stretches of sampled texts."""
     middle = F.greatest(F.lit(1), F.floor(F.length("text") / 2).cast("int") - 512)
     stretches = texts.select(F.substring(F.col("text").cast("string"), middle, F.lit(1024)).alias("text"))
-    rows = stretches.limit(SPLITTER_TEXTS).collect() if ranges > 1 else []
+    share = min(1.0, SPLITTER_TEXTS / max(1, texts.count()))
+    rows = stretches.sample(share, seed=1).collect() if ranges > 1 else []
     texts_ = [(r["text"] or "").encode("utf-8") for r in rows]
     data = np.frombuffer(b"".join(texts_), np.uint8)
     runs = scanner.runs(data, np.repeat(np.arange(len(texts_)), [len(t) for t in texts_]))

@@ -55,8 +55,9 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def frequent_pieces(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> dict[bytes, int]:
-    """Token counts of the most frequent pieces in at most ``SAMPLE_DOCUMENTS`` documents."""
-    sample = docs.select(F.col(text_col).alias("text")).limit(SAMPLE_DOCUMENTS)
+    """Token counts of the most frequent pieces in about ``SAMPLE_DOCUMENTS`` documents."""
+    sample = docs.select(F.col(text_col).alias("text")).sample(
+        min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())), seed=1)
     pieces = sample.select(F.explode(F.split("text", SPACE_PATTERN)).alias("piece")).where("piece <> ''")
     top = pieces.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(FREQUENT_PIECES)
     counts = PieceCounts(tokenizer, {})
