@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 #: Largest number of characters in a piece; longer ones are not used.
 REACH = 16
 _UNIT = re.compile(r" +[^ ]*")
