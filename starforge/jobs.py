@@ -121,8 +121,10 @@ def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     star = Star(spark, source_dir, reuse_published=False)
     lake = Lake.for_run(spark, "refresh_star_schema")
+    built_from = feeds_fingerprint(spark, source_dir)
     counts = pipeline.refresh(star, lake, pipeline.STAR_TABLES)
-    lake.publish(feeds_fingerprint(spark, source_dir))
+    if feeds_fingerprint(spark, source_dir) == built_from:  # else a feed changed meanwhile
+        lake.publish(built_from)
     return counts
 
 

@@ -7,13 +7,14 @@ columns it needs and shuffles once for the order-line deduplication.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import bronze, gold, silver
 from starforge.session import prepare_session
-from starforge.sources import schemas
+from starforge.sources import lookups, schemas
 from starforge.sources.feeds import feed_path, read_table_feed
 from starforge.sources.lake import Lake, files_fingerprint
 
@@ -25,8 +26,9 @@ GOLD_TABLES = ["fact_order_items", "dim_products", "dim_customers", "dim_date"]
 
 
 def feeds_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Fingerprint of the raw feed files in ``source_dir``."""
-    return files_fingerprint(spark, [feed_path(source_dir, name) for name in RAW_TABLES])
+    """Fingerprint of the raw feed files in ``source_dir`` and of the rates and regions applied to them."""
+    rules = hashlib.sha1(repr((sorted(lookups.INR_RATES.items()), lookups.SALES_REGIONS)).encode("utf-8")).hexdigest()
+    return files_fingerprint(spark, [feed_path(source_dir, name) for name in RAW_TABLES]) + "-" + rules[:12]
 
 
 def published_star(spark: SparkSession, source_dir: str) -> "StoredStar | None":
