@@ -113,31 +113,35 @@ def gold_fact_order_items_exact(spark: SparkSession, source_dir: str) -> DataFra
         fact, "gold", "fact_order_items_exact")
 
 
+def _refresh(spark, source_dir, job, tables, publish=False) -> DataFrame:
+    """Build ``tables`` in a new lake, or complete the one that a stopped run of the same job left for these feeds."""
+    star = Star(spark, source_dir, reuse_published=False)
+    built_from = feeds_fingerprint(spark, source_dir)
+    lake = Lake.open_run(spark, job, built_from)
+    counts = pipeline.refresh(star, lake, tables)
+    lake.close_run(job, built_from)
+    if publish and feeds_fingerprint(spark, source_dir) == built_from:  # else a feed changed meanwhile
+        lake.publish(built_from)
+    return counts
+
+
 def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all 16 tables in dependency order; row count per stored table.
 
     The finished star is published for these exact feed files, so later
-    reports in the session read its gold tables instead of rebuilding them.
+    reports read its gold tables instead of rebuilding them.
     """
-    star = Star(spark, source_dir, reuse_published=False)
-    lake = Lake.for_run(spark, "refresh_star_schema")
-    built_from = feeds_fingerprint(spark, source_dir)
-    counts = pipeline.refresh(star, lake, pipeline.STAR_TABLES)
-    if feeds_fingerprint(spark, source_dir) == built_from:  # else a feed changed meanwhile
-        lake.publish(built_from)
-    return counts
+    return _refresh(spark, source_dir, "refresh_star_schema", pipeline.STAR_TABLES, publish=True)
 
 
 def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the 13 dimension-side tables; row count per stored table."""
-    return pipeline.refresh(Star(spark, source_dir), Lake.for_run(spark, "refresh_dimensions"),
-                            pipeline.DIMENSION_TABLES)
+    return _refresh(spark, source_dir, "refresh_dimensions", pipeline.DIMENSION_TABLES)
 
 
 def refresh_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild bronze, silver and gold order tables; row count per stored table."""
-    return pipeline.refresh(Star(spark, source_dir), Lake.for_run(spark, "refresh_order_fact"),
-                            pipeline.ORDER_TABLES)
+    return _refresh(spark, source_dir, "refresh_order_fact", pipeline.ORDER_TABLES)
 
 
 # -- API replies ------------------------------------------------------------------------------
@@ -193,102 +197,115 @@ def astronomy_picture_catalog(spark: SparkSession, source_dir: str) -> DataFrame
 
 # -- reports over the star --------------------------------------------------------------------
 
-def _fact(spark, source_dir) -> DataFrame:
-    return Star(spark, source_dir).fact()
+def _fact(spark, source_dir, *columns: str) -> DataFrame:
+    return Star(spark, source_dir).fact(*columns)
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, units and net INR per order day."""
-    return reports.revenue_by_day(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "date_id", "transaction_date", "quantity", "net_amount_inr")
+    return reports.revenue_by_day(fact)
 
 
 def rolling_7day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net INR per calendar day with a trailing seven-day total."""
-    return reports.rolling_7day_revenue(_fact(spark, source_dir))
+    return reports.rolling_7day_revenue(_fact(spark, source_dir, "transaction_date", "net_amount_inr"))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-order-month cohort buying k months later."""
-    return reports.customer_cohort_retention(_fact(spark, source_dir))
+    return reports.customer_cohort_retention(_fact(spark, source_dir, "customer_id", "transaction_date"))
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly price range and mean per product and currency."""
-    return reports.product_price_history(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "product_id", "transaction_date", "unit_price", "unit_price_currency")
+    return reports.product_price_history(fact)
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders by number of lines."""
-    return reports.basket_size_distribution(_fact(spark, source_dir))
+    return reports.basket_size_distribution(_fact(spark, source_dir, "transaction_id"))
 
 
 def hourly_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, orders and net INR by weekday and hour."""
-    return reports.hourly_order_profile(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "transaction_ts", "transaction_id", "net_amount_inr")
+    return reports.hourly_order_profile(fact)
 
 
 def currency_exposure_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly net sales per currency, in the currency and in INR."""
-    return reports.currency_exposure_by_month(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "transaction_date", "unit_price_currency", "net_amount", "net_amount_inr")
+    return reports.currency_exposure_by_month(fact)
 
 
 def discount_depth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and units per category code and discount percentage."""
     star = Star(spark, source_dir)
-    return reports.discount_depth_by_category(star.fact(), star.dim_products())
+    fact = star.fact("product_id", "discount_percent", "quantity")
+    return reports.discount_depth_by_category(fact, star.dim_products())
 
 
 def returns_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned lines, units and refunded INR per product."""
-    return reports.returns_by_product(_fact(spark, source_dir))
+    return reports.returns_by_product(_fact(spark, source_dir, "product_id", "quantity", "net_amount_inr"))
 
 
 def channel_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly lines, orders, net INR and line share per channel."""
-    return reports.channel_mix_by_month(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "transaction_date", "channel", "transaction_id", "net_amount_inr")
+    return reports.channel_mix_by_month(fact)
 
 
 def coupon_usage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly coupon share of lines and distinct codes used."""
-    return reports.coupon_usage_by_month(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "transaction_date", "coupon_flag", "coupon_code")
+    return reports.coupon_usage_by_month(fact)
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the highest net INR."""
-    return reports.top_products_by_revenue(_fact(spark, source_dir))
+    return reports.top_products_by_revenue(_fact(spark, source_dir, "product_id", "net_amount_inr"))
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest net INR."""
-    return reports.top_customers_by_revenue(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "customer_id", "transaction_id", "net_amount_inr")
+    return reports.top_customers_by_revenue(fact)
 
 
 def order_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """One summary row per order."""
-    return reports.order_summaries(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "transaction_id", "customer_id", "transaction_date", "quantity",
+                 "gross_amount", "unit_price_currency", "net_amount_inr")
+    return reports.order_summaries(fact)
 
 
 def customer_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, lines, spend and activity dates per customer."""
-    return reports.customer_order_stats(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "customer_id", "transaction_id", "transaction_date", "net_amount_inr")
+    return reports.customer_order_stats(fact)
 
 
 def weekend_vs_weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and net INR split by the date dimension's weekend flag."""
     star = Star(spark, source_dir)
-    return reports.weekend_vs_weekday_revenue(star.fact(), star.dim_date())
+    return reports.weekend_vs_weekday_revenue(star.fact("date_id", "net_amount_inr"), star.dim_date())
 
 
 def revenue_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly net INR and buyers per sales region."""
     star = Star(spark, source_dir)
-    return reports.revenue_by_region_month(star.fact(), star.dim_customers())
+    fact = star.fact("customer_id", "transaction_date", "net_amount_inr")
+    return reports.revenue_by_region_month(fact, star.dim_customers())
 
 
 def revenue_by_category_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and net INR per category and brand name."""
     star = Star(spark, source_dir)
-    return reports.revenue_by_category_brand(star.fact(), star.dim_products())
+    fact = star.fact("product_id", "quantity", "net_amount_inr")
+    return reports.revenue_by_category_brand(fact, star.dim_products())
 
 
 def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,7 +319,8 @@ def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unconvertible_currency_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Currency texts that leave lines without an INR value."""
-    return reports.unconvertible_currency_lines(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "unit_price_currency", "net_amount")
+    return reports.unconvertible_currency_lines(fact)
 
 
 def preview_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,8 +375,8 @@ def customers_unmapped_region(spark: SparkSession, source_dir: str) -> DataFrame
 def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines whose customer, product or date key the dimensions lack."""
     star = Star(spark, source_dir)
-    return quality.fact_orphan_keys(star.fact(), star.dim_customers(), star.dim_products(),
-                                    star.dim_date())
+    fact = star.fact("customer_id", "product_id", "date_id")
+    return quality.fact_orphan_keys(fact, star.dim_customers(), star.dim_products(), star.dim_date())
 
 
 def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,33 +402,34 @@ def parse_failures_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers per day (sketch, within 5%)."""
-    return approx.daily_distinct_customers(_fact(spark, source_dir))
+    return approx.daily_distinct_customers(_fact(spark, source_dir, "transaction_date", "customer_id"))
 
 
 def approx_revenue_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median and 90th percentile of line INR per category."""
     star = Star(spark, source_dir)
-    return approx.revenue_quantiles_by_category(star.fact(), star.dim_products())
+    fact = star.fact("product_id", "net_amount_inr")
+    return approx.revenue_quantiles_by_category(fact, star.dim_products())
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products holding at least 1% of lines, with their counts."""
-    return approx.top_products(_fact(spark, source_dir))
+    return approx.top_products(_fact(spark, source_dir, "product_id"))
 
 
 def sampled_revenue_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly lines and net INR estimated from a 1% Bernoulli sample."""
-    return approx.sampled_revenue_estimate(_fact(spark, source_dir))
+    return approx.sampled_revenue_estimate(_fact(spark, source_dir, "transaction_date", "net_amount_inr"))
 
 
 def frequent_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs bought together in at least five orders."""
-    return analytics.frequent_product_pairs(_fact(spark, source_dir))
+    return analytics.frequent_product_pairs(_fact(spark, source_dir, "transaction_id", "product_id"))
 
 
 def product_copurchase_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clusters of products linked by frequent co-purchase."""
-    return analytics.product_copurchase_clusters(_fact(spark, source_dir))
+    return analytics.product_copurchase_clusters(_fact(spark, source_dir, "transaction_id", "product_id"))
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -420,22 +439,27 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines priced more than five MADs from the product's median INR price."""
-    return analytics.price_outlier_lines(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "transaction_id", "seq_no", "product_id", "unit_price",
+                 "unit_price_currency")
+    return analytics.price_outlier_lines(fact)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and INR spend."""
-    return analytics.customer_segments(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "customer_id", "transaction_id", "transaction_date", "net_amount_inr")
+    return analytics.customer_segments(fact)
 
 
 def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily net INR forecast for the four weeks after the last order."""
-    return analytics.daily_revenue_forecast(_fact(spark, source_dir))
+    return analytics.daily_revenue_forecast(_fact(spark, source_dir, "transaction_date", "net_amount_inr"))
 
 
 def coupon_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's modelled chance of using a coupon."""
-    return analytics.coupon_propensity_model(_fact(spark, source_dir))
+    fact = _fact(spark, source_dir, "transaction_id", "channel", "unit_price_currency", "transaction_ts",
+                 "coupon_flag")
+    return analytics.coupon_propensity_model(fact)
 
 
 # -- further reports --------------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,29 +85,59 @@ FACT_COLUMNS = [
     "net_amount", "net_amount_inr"]
 
 
+# Order-line fields that each fact column is computed from, where that is not the field of the same name.
+_GROSS = ["quantity", "unit_price"]
+_NET = [*_GROSS, "discount_pct", "tax_amount"]
+FACT_INPUTS = {
+    "date_id": ["dt"],
+    "transaction_date": ["dt"],
+    "transaction_ts": ["order_ts"],
+    "transaction_id": ["order_id"],
+    "seq_no": ["item_seq"],
+    "coupon_flag": ["coupon_code"],
+    "gross_amount": _GROSS,
+    "discount_percent": ["discount_pct"],
+    "discount_amount": [*_GROSS, "discount_pct"],
+    "net_amount": _NET,
+    "net_amount_inr": [*_NET, "unit_price_currency"],
+}
+# Fields in which lines with the same key differ: corrections change quantity or price, and
+# lines without an order id are told apart by their time.
+VERSION_FIELDS = ["dt", "order_ts", "quantity", "unit_price"]
+
+
+def fact_from_bronze(bronze_items: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the fact straight from bronze order lines, reading only the fields they need.
+
+    The fields are chosen before lines are deduplicated, so no other column is
+    read or shuffled. The fields in which lines of one key differ are always
+    among them: reports on different columns then keep the same line.
+    """
+    needed = {*ORDER_KEY, *VERSION_FIELDS}.union(*(FACT_INPUTS.get(c, [c]) for c in columns))
+    one = deduplicate(bronze_items.select(*[c for c in bronze_items.columns if c in needed]), ORDER_KEY)
+    return gold_fact_order_items(one.withColumns(clean_order_fields(one)), columns)
+
+
 def _fact_projection(items: DataFrame, amounts: dict, net_inr: Column, price: Column,
-                     pct: Column, tax: Column) -> DataFrame:
-    return items.select(
-        dates.date_key("dt").alias("date_id"),
-        F.col("dt").alias("transaction_date"),
-        F.col("order_ts").alias("transaction_ts"),
-        F.col("order_id").alias("transaction_id"),
-        "customer_id",
-        F.col("item_seq").alias("seq_no"),
-        "product_id", "channel", "coupon_code",
-        presence_flag("coupon_code").alias("coupon_flag"),
-        "unit_price_currency", "quantity",
-        price.alias("unit_price"),
-        amounts["gross_amount"].alias("gross_amount"),
-        pct.alias("discount_percent"),
-        amounts["discount_amount"].alias("discount_amount"),
-        tax.alias("tax_amount"),
-        amounts["net_amount"].alias("net_amount"),
-        net_inr.alias("net_amount_inr"))
-
-
-def gold_fact_order_items(items: DataFrame) -> DataFrame:
-    """The order-line fact from silver order lines, in IEEE double.
+                     pct: Column, tax: Column, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    computed = {
+        "date_id": dates.date_key("dt"),
+        "transaction_date": F.col("dt"),
+        "transaction_ts": F.col("order_ts"),
+        "transaction_id": F.col("order_id"),
+        "seq_no": F.col("item_seq"),
+        "coupon_flag": presence_flag("coupon_code"),
+        "unit_price": price,
+        "discount_percent": pct,
+        "tax_amount": tax,
+        "net_amount_inr": net_inr,
+        **amounts,
+    }
+    return items.select(*[computed.get(c, F.col(c)).alias(c) for c in columns])
+
+
+def gold_fact_order_items(items: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The order-line fact (or only some of its columns) from silver order lines, in IEEE double.
 
     gross = quantity * price; discount = ceil(gross * pct / 100); net = gross -
     discount + tax; INR = ceil(net * rate) with the rate of the trimmed,
@@ -115,7 +147,7 @@ def gold_fact_order_items(items: DataFrame) -> DataFrame:
     amounts = money.line_amounts("quantity", "unit_price", "discount_pct", "tax_amount")
     net_inr = money.convert_currency(amounts["net_amount"], money.rate_for("unit_price_currency"))
     return _fact_projection(items, amounts, net_inr, F.col("unit_price"),
-                            F.col("discount_pct"), F.col("tax_amount"))
+                            F.col("discount_pct"), F.col("tax_amount"), columns)
 
 
 def gold_fact_order_items_exact(items: DataFrame) -> DataFrame:

@@ -76,8 +76,8 @@ ORDER_KEY = ["order_id", "item_seq"]
 
 
 def clean_order_fields(df: DataFrame) -> dict:
-    """Typed and normalised order-line fields from their raw text."""
-    return {
+    """Typed and normalised order-line fields from their raw text, for the columns that ``df`` has."""
+    fields = {
         "dt": dates.parse_date("dt", dates.ORDER_DATE_FORMAT),
         "order_ts": dates.parse_timestamp("order_ts"),
         "item_seq": numbers.parse_int("item_seq"),
@@ -88,6 +88,7 @@ def clean_order_fields(df: DataFrame) -> dict:
         "coupon_code": F.lower(text.trim_text("coupon_code")),
         "channel": text.remap_values("channel", CHANNEL_NAMES),
     }
+    return {name: value for name, value in fields.items() if name in df.columns}
 
 
 def silver_order_items(bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:

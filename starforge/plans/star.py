@@ -1,8 +1,8 @@
 """The whole star schema as lazily built frames over one folder of raw feeds.
 
 Nothing here is stored: each accessor returns a plan that Catalyst fuses
-with whatever consumes it, so a report over the fact reads only the feed
-columns it needs and shuffles once for the order-line deduplication.
+with whatever consumes it. A report names the fact columns it uses, so that only
+the feed columns behind them are read and shuffled, once, to deduplicate lines.
 """
 
 from __future__ import annotations
@@ -94,10 +94,11 @@ class Star:
             return silver.silver_order_items(self.bronze(name), self.as_of)
         return silver.BUILDERS[name](self.bronze(name))
 
-    def fact(self) -> DataFrame:
+    def fact(self, *columns: str) -> DataFrame:
+        """The order-line fact, or only ``columns`` of it, which reads and shuffles fewer feed columns."""
         if self._stored:
-            return self._stored.fact()
-        return gold.gold_fact_order_items(self.silver("order_items"))
+            return self._stored.fact().select(*columns or ["*"])
+        return gold.fact_from_bronze(self.bronze("order_items"), columns or gold.FACT_COLUMNS)
 
     def dim_products(self) -> DataFrame:
         if self._stored:

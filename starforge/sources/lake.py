@@ -84,6 +84,10 @@ def _published_marker(spark: SparkSession, key: str) -> str:
     return f"{shared_dir(spark)}/starforge/published/{key}.json"
 
 
+def _run_marker(spark: SparkSession, job: str, inputs: str) -> str:
+    return f"{shared_dir(spark)}/starforge/runs/{job}-{inputs}.json"
+
+
 class Lake:
     """Bronze, silver and gold tables stored as Parquet folders under ``root``."""
 
@@ -128,8 +132,9 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
-        """True when the table was completely written (its commit marker exists)."""
-        return self._exists(f"{self.path(layer, name)}/_SUCCESS")
+        """True when the table was completely written: rows committed, then the schema stored."""
+        table = self.path(layer, name)
+        return self._exists(f"{table}/_SUCCESS") and self._exists(f"{table}/{_SCHEMA_FILE}")
 
     def schema(self, layer: str, name: str) -> StructType:
         text = self._read_text(f"{self.path(layer, name)}/{_SCHEMA_FILE}")
@@ -198,6 +203,28 @@ class Lake:
             return None
 
     # -- runs --
+    @classmethod
+    def open_run(cls, spark: SparkSession, job: str, inputs: str) -> "Lake":
+        """The lake of the last run of ``job`` if that run was stopped, else one in a new folder.
+
+        ``inputs`` is a fingerprint of what the job reads: after a change the
+        job starts anew. Finished lakes are never written again, so readers of
+        an earlier run are not disturbed. Runs of one job on the same inputs
+        must not overlap.
+        """
+        probe, marker = cls(spark, shared_dir(spark)), _run_marker(spark, job, inputs)
+        if probe._exists(marker):
+            last = json.loads(probe._read_text(marker) or "{}")
+            if last.get("finished") is False:
+                return cls(spark, last["root"])
+        lake = cls.for_run(spark, job)
+        lake._write_text(marker, json.dumps({"root": lake.root, "finished": False}))
+        return lake
+
+    def close_run(self, job: str, inputs: str) -> None:
+        """Record that all tables of the run are stored."""
+        self._write_text(_run_marker(self.spark, job, inputs), json.dumps({"root": self.root, "finished": True}))
+
     def start_run(self, as_of: datetime | None = None) -> datetime:
         """The run's shared load time; a restarted run gets back the time it started with."""
         marker = f"{self.root}/{_RUN_FILE}"

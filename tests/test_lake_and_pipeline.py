@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starforge import jobs
 from starforge.plans import pipeline
 from starforge.plans.star import Star
 from starforge.sources.lake import Lake
@@ -122,3 +123,23 @@ def test_append_merges_schemas(spark):
     got = sorted(tuple(r) for r in lake.read("bronze", "t").collect())
     assert lake.read("bronze", "t").columns == ["a", "b", "c"]
     assert got == [(1, "x", None), (2, None, 0.5)]
+
+
+def test_a_stopped_refresh_resumes_and_a_finished_one_is_rebuilt(spark, sf0001, monkeypatch):
+    roots, build = [], pipeline.build_table
+
+    def stop_at_gold(star, lake, layer, name):
+        roots.append((layer, lake.root))
+        if layer == "gold" and len(roots) <= 3:
+            raise RuntimeError("stopped")
+        return build(star, lake, layer, name)
+
+    monkeypatch.setattr(pipeline, "build_table", stop_at_gold)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.refresh_order_fact(spark, sf0001)
+    first = jobs.refresh_order_fact(spark, sf0001).collect()
+    assert [layer for layer, _ in roots] == ["bronze", "silver", "gold", "gold"]
+    assert len({root for _, root in roots}) == 1
+    assert jobs.refresh_order_fact(spark, sf0001).collect() == first
+    assert [layer for layer, _ in roots[4:]] == ["bronze", "silver", "gold"]
+    assert len({root for _, root in roots}) == 2

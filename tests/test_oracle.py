@@ -67,7 +67,10 @@ def duck_sf001(sf001):
 
 
 @pytest.fixture(scope="module")
-def duck_odd(odd):
+def duck_odd(spark, odd):
+    # Some odd rows share a key and differ in every field. Any of them may stand for the key;
+    # SQL and the stored fact keep the same one, so the reports are run over the stored fact.
+    jobs.refresh_star_schema(spark, odd)
     return duckdb_views(odd)
 
 

@@ -1,7 +1,10 @@
 """Physical plans: scans are pruned and pushed down, the fact stays in the JVM with one shuffle."""
 
-from starforge.plans.star import Star
+import re
+
 from starforge.plans import reports
+from starforge.plans.gold import FACT_COLUMNS
+from starforge.plans.star import Star
 
 
 def plan_text(df):
@@ -16,11 +19,31 @@ def test_fact_has_one_shuffle_and_no_python(spark, sf001):
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan  # rates are a literal map
 
 
-def test_report_scans_only_needed_columns(spark, sf001):
-    plan = plan_text(reports.returns_by_product(Star(spark, sf001, reuse_published=False).fact()))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    read_schema = scan.split("ReadSchema:")[1]
-    assert "coupon_code" not in read_schema and "channel" not in read_schema
+def test_reports_read_only_the_fields_they_use(spark, sf001):
+    full_text = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(full_text)
+    spark.conf.set(full_text, "10000")
+    try:
+        fact = Star(spark, sf001, reuse_published=False).fact("product_id", "quantity", "net_amount_inr")
+        plan = plan_text(reports.returns_by_product(fact))
+    finally:
+        spark.conf.set(full_text, before)
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert [{f.split(":")[0] for f in scan.split(",")} for scan in scans] == [{
+        "dt", "order_ts", "order_id", "item_seq", "product_id", "quantity", "unit_price", "discount_pct",
+        "tax_amount", "unit_price_currency"}]
+
+
+def test_some_columns_equal_the_whole_fact(spark, sf001):
+    """Whatever else is read, a column has the values it has in the whole fact, corrected lines included."""
+    star = Star(spark, sf001, reuse_published=False)
+    whole = star.fact().cache()
+    for column in ("transaction_ts", "customer_id", "coupon_flag", "unit_price", "net_amount_inr"):
+        names = ["transaction_id", "seq_no", column]
+        alone, expected = star.fact(*names), whole.select(*names)
+        assert alone.columns == names
+        assert alone.exceptAll(expected).isEmpty() and expected.exceptAll(alone).isEmpty(), column
+    whole.unpersist()
 
 
 def test_filter_reaches_the_scan(spark, sf001):
@@ -35,7 +58,6 @@ def test_dedup_reduces_repeated_keys_before_the_shuffle(spark, sf001):
     assert "partial_min" in before_shuffle
 
 
-
 def test_reports_read_a_published_star(spark, sf0001):
     from starforge import jobs
     from starforge.plans.star import published_star
