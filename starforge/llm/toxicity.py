@@ -8,7 +8,9 @@ repeat each other, and turns the votes into posterior labels. A linear
 classifier learned on those posteriors gives the scores.
 
 Lexicons and model are fitted on a bounded sample of labelled documents
-(``SAMPLE_PER_CLASS`` of each class); scoring covers every document.
+(``SAMPLE_PER_CLASS`` of each class); scoring covers every document. A sampled
+document stands for all labelled ones of its class that were not drawn, so the
+share of toxic documents, and with it every score, is that of the whole corpus.
 """
 
 from __future__ import annotations
@@ -92,28 +94,32 @@ def features(votes: np.ndarray) -> np.ndarray:
     return np.column_stack([speaks(votes), np.log1p(lexical), density, np.ones(len(votes))]).astype(float)
 
 
-def posterior_labels(calls: np.ndarray, rounds: int = 50) -> np.ndarray:
+def posterior_labels(calls: np.ndarray, counts: np.ndarray | None = None, rounds: int = 50) -> np.ndarray:
     """The probability that each row is toxic, from the voters' calls alone.
 
+    ``counts`` tells how many documents each row stands for, one by default.
+
     Expectation maximization over the rate at which each voter speaks up in
     either class. Voters that agree more than the classes explain count for
     less: a voter's evidence is divided by one plus its correlations with the
     others, measured on what the estimated classes leave unexplained.
     """
     calls = calls.astype(float)
+    counts = np.ones(len(calls)) if counts is None else counts
     toxic = np.clip(calls.sum(axis=1) / 2, 0.01, 0.99)
     trust = np.ones(calls.shape[1])
     for _ in range(rounds):
-        on = (toxic @ calls + 0.5) / (toxic.sum() + 1)
-        off = ((1 - toxic) @ calls + 0.05) / ((1 - toxic).sum() + 1)
+        dirty, clean = counts * toxic, counts * (1 - toxic)
+        on = (dirty @ calls + 0.5) / (dirty.sum() + 1)
+        off = (clean @ calls + 0.05) / (clean.sum() + 1)
         rest = calls - toxic[:, None] * on - (1 - toxic)[:, None] * off
-        spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-9
-        shared = np.maximum(0, (rest.T @ rest) / len(rest) / np.outer(spread, spread))
+        spread = np.sqrt(np.average(rest ** 2, axis=0, weights=counts)) + 1e-9
+        shared = np.maximum(0, (rest.T * counts @ rest) / counts.sum() / np.outer(spread, spread))
         np.fill_diagonal(shared, 0)
         trust = 1 / (1 + shared.sum(axis=1))
         on, off = np.clip(on, 1e-4, 1 - 1e-4), np.clip(off, 1e-4, 1 - 1e-4)
         evidence = calls * np.log(on / off) + (1 - calls) * np.log((1 - on) / (1 - off))
-        prior = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
+        prior = np.clip(np.average(toxic, weights=counts), 1e-3, 1 - 1e-3)
         updated = 1 / (1 + np.exp(-np.clip(evidence @ trust + np.log(prior / (1 - prior)), -30, 30)))
         if np.abs(updated - toxic).max() < 1e-6:
             break
@@ -121,13 +127,15 @@ def posterior_labels(calls: np.ndarray, rounds: int = 50) -> np.ndarray:
     return toxic
 
 
-def linear_weights(inputs: np.ndarray, targets: np.ndarray, ridge: float = 1.0, rounds: int = 30) -> np.ndarray:
-    """Logistic regression on soft targets by Newton steps."""
+def linear_weights(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray | None = None, ridge: float = 1.0,
+                   rounds: int = 30) -> np.ndarray:
+    """Logistic regression on soft targets by Newton steps; each row stands for ``counts`` documents."""
+    counts = np.ones(len(inputs)) if counts is None else counts
     weights = np.zeros(inputs.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (targets - p) - ridge * weights
-        bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + ridge * np.eye(len(weights))
+        slope = inputs.T @ (counts * (targets - p)) - ridge * weights
+        bend = (inputs * (counts * p * (1 - p))[:, None]).T @ inputs + ridge * np.eye(len(weights))
         step = np.linalg.solve(bend, slope)
         weights += step
         if np.abs(step).max() < 1e-6:
@@ -136,15 +144,19 @@ def linear_weights(inputs: np.ndarray, targets: np.ndarray, ridge: float = 1.0,
 
 
 def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """At most about ``SAMPLE_PER_CLASS`` labelled documents of each class, chosen by the hash of their id."""
+    """At most about ``SAMPLE_PER_CLASS`` labelled documents of each class, chosen by the hash of their id.
+
+    ``stands_for`` is the number of labelled documents that each of them represents.
+    """
     usable = labels.where(F.col(id_col).isNotNull() & F.col("toxic").isin(0, 1))
     usable = usable.groupBy(F.col(id_col).alias("labelled")).agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    chance = F.when(F.col("toxic") == 1, SAMPLE_PER_CLASS / counts.get(1, 1)).otherwise(
-        SAMPLE_PER_CLASS / counts.get(0, 1))
-    chosen = usable.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 20)) < chance * (1 << 20))
+    represented = F.when(F.col("toxic") == 1, max(1.0, counts.get(1, 0) / SAMPLE_PER_CLASS)).otherwise(
+        max(1.0, counts.get(0, 0) / SAMPLE_PER_CLASS))
+    chosen = usable.withColumn("stands_for", represented).where(
+        F.pmod(F.xxhash64("labelled"), F.lit(1 << 20)) * F.col("stands_for") < (1 << 20))
     texts = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text"))
-    return texts.join(F.broadcast(chosen), "labelled").select("text", "toxic")
+    return texts.join(F.broadcast(chosen), "labelled").select("text", "toxic", "stands_for")
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
@@ -169,8 +181,9 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     listed = (counted.where((F.col("on") >= MIN_DOCUMENTS) & (odds >= MIN_ODDS))
               .orderBy(F.desc(F.col("on") * F.log(odds)), "term").limit(LEXICON_TERMS).collect())
     model = ToxicityModel({row["term"]: i % LEXICON_VOTERS + 1 for i, row in enumerate(listed)})
-    votes = np.array([r["votes"] for r in sample.select(_votes(F.col("text"), model).alias("votes")).collect()])
-    model.weights = linear_weights(features(votes), posterior_labels(speaks(votes)))
+    rows = sample.select(_votes(F.col("text"), model).alias("votes"), "stands_for").collect()
+    votes, counts = np.array([r["votes"] for r in rows]), np.array([r["stands_for"] for r in rows])
+    model.weights = linear_weights(features(votes), posterior_labels(speaks(votes), counts), counts)
     return model
 
 
