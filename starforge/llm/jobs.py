@@ -80,7 +80,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", (_fold(4) == 2).alias("held_out"))
     learned = language_id.learn_dictionaries(docs.where("NOT held_out"))
-    judged = docs.select("doc_id", "held_out", language_id.identify(F.col("text"), learned).alias("found"))
+    margin = language_id.learn_margin(docs.where("NOT held_out"))
+    judged = docs.select("doc_id", "held_out", language_id.identify(F.col("text"), learned, margin).alias("found"))
     return judged.select("doc_id", "held_out", "found.*")
 
 
