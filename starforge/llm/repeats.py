@@ -322,12 +322,21 @@ def _splitters(texts: DataFrame, scanner: Scanner, ranges: int) -> np.ndarray:
     return np.unique(leading[np.arange(1, ranges) * len(leading) // ranges])
 
 
+def whole_characters(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` marks bytes of a UTF-8 text; the result marks all bytes of every character that it touches."""
+    leads = (text & 0xC0) != 0x80
+    leads[:1] = True
+    starts = np.flatnonzero(leads)
+    return np.logical_or.reduceat(gone, starts)[np.cumsum(leads) - 1] if len(starts) else gone
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, characters: bool = False) -> DataFrame:
     """One row per document: ``row`` (a struct of the ``keep`` columns), ``id``, ``kept``, ``starts`` and ``ends``.
 
     ``kept`` has the UTF-8 bytes that stay, ``starts`` and ``ends`` the removed
-    spans as byte offsets, the end excluded. Texts are compared as they come in,
+    spans as byte offsets, the end excluded. With ``characters`` a span that
+    begins or ends inside a character takes all of it. Texts are compared as they come in,
     not as they are left. NULL texts count as empty. Rows with equal ids do not
     remove each other's text; a row with a NULL id comes neither before nor
     after any other, so it stays whole and removes nothing.
@@ -365,6 +374,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         kept, starts, ends = [], [], []
         for begin, size in zip(np.cumsum(block.sizes) - block.sizes, block.sizes):
             mask = gone[begin:begin + size]
+            if characters and mask.any():
+                mask = whole_characters(block.data[begin:begin + size], mask)
             edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]])))
             starts.append(edges[::2])
             ends.append(edges[1::2])
@@ -390,13 +401,12 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
                     chars_col: str = "n_chars") -> DataFrame:
     """``docs`` with the repeated passages cut out of the text, all rows and columns in place.
 
-    What is left of a character that was cut in half goes as well. The column
+    A character that is repeated in part goes as a whole. The column
     ``chars_col``, if there is one, is counted anew where text was removed.
     """
-    cleaned = remove_repeats(docs, length, id_col, text_col, keep=docs.columns)
+    cleaned = remove_repeats(docs, length, id_col, text_col, keep=docs.columns, characters=True)
     whole = F.size("starts") == 0
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    cleaned = cleaned.withColumn("left", left)
+    cleaned = cleaned.withColumn("left", F.col("kept").cast("string"))
     changed = {text_col: F.col("left"), chars_col: F.length("left").cast("long")}
     return cleaned.select(*[
         (F.when(whole, F.col(f"row.`{c}`")).otherwise(changed[c]) if c in changed else F.col(f"row.`{c}`")).alias(c)

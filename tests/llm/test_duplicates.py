@@ -117,6 +117,15 @@ def test_texts_without_repeats_keep_all_columns(odd_docs, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_cuts_keep_other_characters_whole(spark):
+    # Made-up texts, one with replacement characters; "é" and "è" share their first byte, "é" and "ĩ" their last.
+    passage = "a passage of more than fifty bytes that two of the texts hold"
+    texts = [f"é{passage}é", f"\ufffd one ĩ{passage}è two \ufffd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in repeats.without_repeats(docs).collect()}
+    assert found == {0: texts[0], 1: "\ufffd one  two \ufffd"}
+
+
 def test_length_must_leave_room_for_an_anchor(no_docs):
     with pytest.raises(ValueError):
         repeats.remove_repeats(no_docs, length=16)
