@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    language_id, mixing, nearest, repeats, segmentations, simhash, sketches, token_counts, toxicity, url_rules)
+    credentials, filter_audit, language_id, mixing, nearest, repeats, segmentations, simhash, sketches, token_counts,
+    toxicity, url_rules, whitening)
 
 # The publisher's rules for crawled pages: host, start of the path, verdict.
 PAGE_RULES = [
@@ -106,3 +107,26 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     model = _tokenizer("piece_bpe_32k.model")
     drawn = segmentations.sample_segmentations(_table(spark, folder, "documents"), model)
     return drawn.withColumn("decoded", segmentations.decode_pieces(F.col("pieces"), model))
+
+
+def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, and names, endpoints and random strings that belong to one credential."""
+    found = credentials.find_credentials(_table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("plain", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(credentials.as_text(F.col("plain")), 256).alias("base_sha256"),
+        credentials.as_text(F.array_sort(F.concat("plain", "linked"))).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions of largest variance, scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language's documents in all 120 orders."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
