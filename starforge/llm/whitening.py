@@ -30,6 +30,7 @@ _EPS = np.finfo(np.float64).eps
 #: Relative residual below which corrections are worth solving for, and the steps spent on one.
 _NEAR, _STEPS = 1e-3, 8
 _ROUNDS = 500
+_TASK_BYTES = 32 << 20
 
 
 def _orthogonal(vector: np.ndarray, basis: np.ndarray) -> np.ndarray | None:
@@ -121,12 +122,12 @@ def leading_eigenpairs(product: Callable[[np.ndarray], np.ndarray], dim: int,
 
 
 def _totals(blocks: Iterator[np.ndarray]) -> list[Decimal]:
-    """Exact sums of every dimension, and at last the number of vectors."""
-    sums, count = 0, 0
+    """Exact sums of every dimension."""
+    sums = 0
     for block in blocks:
         exact = block if np.abs(block.astype(np.float64)).max() * len(block) < 2 ** 62 else block.astype(object)
-        sums, count = sums + exact.sum(axis=0).astype(object), count + len(block)
-    return [Decimal(int(s)) for s in [*np.atleast_1d(sums), count]] if count else []
+        sums = sums + exact.sum(axis=0).astype(object)
+    return [Decimal(int(s)) for s in np.atleast_1d(sums)]
 
 
 class _Fit:
@@ -134,9 +135,12 @@ class _Fit:
 
     def __init__(self, vectors: DataFrame, dim: int):
         self.dim = dim
-        self.blocks = materialize(vectors.select("x").distinct().mapInArrow(self._pack, "block binary"))
+        blocks = materialize(vectors.select("x").distinct().mapInArrow(self._pack, "block binary"))
+        size = blocks.agg(F.sum(F.octet_length("block"))).first()[0]
+        self.count = size // (8 * dim)
+        # Every pass makes one set of sums a task, so there are only as many tasks as the data needs.
+        self.blocks = blocks.coalesce(size // _TASK_BYTES + 1)
         totals = dict(self._sum(_totals, "decimal(38,0)"))
-        self.count = int(totals.pop(dim, 0))
         self.sums = [int(totals[i]) for i in sorted(totals)]
         self.mean = np.array([s / self.count for s in self.sums])
 
