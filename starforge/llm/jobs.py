@@ -104,9 +104,8 @@ def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different sampled segmentations of every document, with their probabilities, piece ids and decoded text."""
-    model = _tokenizer("piece_bpe_32k.model")
-    drawn = segmentations.sample_segmentations(_table(spark, folder, "documents"), model)
-    return drawn.withColumn("decoded", segmentations.decode_pieces(F.col("pieces"), model))
+    return segmentations.sample_segmentations(
+        _table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"), decode=True)
 
 
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     exactly. NULL is a source of its own. Rows that repeat exactly are ordered
     among themselves at random, which cannot be seen in the result.
     """
+    if min(weights) <= 0:
+        raise ValueError("weights must be above 0; leave out the documents of a source that is not wanted")
     kept = [F.col(f"`{c}`") for c in (keep if keep is not None else docs.columns)]
     ranges = max(1, docs.count() // _ROWS_PER_RANGE)
     rows = docs.select(
@@ -89,12 +91,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     return placed.select("row", "size", "source_size", "target", taken.alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, text_col: str = "text", pass_col: str | None = None, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a document once for each time it is taken.
 
     The one document of a source at the cut appears with its first words up to
     the cut, joined by single spaces. Documents without words take nothing and
-    are left out.
+    are left out. ``pass_col`` names a column that tells the copies of a document
+    apart, numbered from 1; it takes the place of a column of that name.
     """
     planned = mix_sources(docs, text_col=text_col, **options)
     copies = F.when(F.col("taken") > 0, F.sequence(
@@ -104,6 +107,7 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataF
     text = F.col(f"row.`{text_col}`")
     words_of = F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))
     cut = F.array_join(F.slice(words_of, 1, F.col("words").cast("int")), " ")
+    number = [F.col("nth").cast("int").alias(pass_col)] if pass_col else []
     return out.withColumn("words", words).select(*[
         (F.when(F.col("words") == F.col("size"), text).otherwise(cut) if c == text_col
-         else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+         else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != pass_col], *number)

@@ -21,23 +21,19 @@ reruns and other batch sizes give the same samples.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-BATCH_CHARS = 1 << 19
-#: Largest number of characters in a piece; longer ones are not used.
-REACH = 16
-_UNIT = re.compile(r" +[^ ]*")
+BATCH_CHARS = 1 << 18
 _SPACE = 0x2581
 _LITERAL = 0x110000  # stands for a space mark that is part of the text
 _BASE = 0x9E3779B97F4A7C15
@@ -78,10 +74,9 @@ class Vocabulary:
             if processor.is_byte(i):
                 self.byte_ids[int(text[3:5], 16)] = i
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
-                if len(text) <= REACH:
-                    pieces.append(text)
-                    ids.append(i)
-                    ranks.append(min(size, max(0.0, -processor.get_score(i))))
+                pieces.append(text)
+                ids.append(i)
+                ranks.append(min(size, max(0.0, -processor.get_score(i))))
         if (self.byte_ids < 0).any():
             raise ValueError("the model needs byte pieces, so that every text can be written")
         weight = 1 / (np.array(ranks) + 2)
@@ -90,13 +85,20 @@ class Vocabulary:
         lengths = np.array([len(p) for p in pieces])
         starts = np.cumsum(lengths) - lengths
         sums, down = self.sums(codes)
-        hashes = (sums[starts + lengths] - sums[starts]) * down[starts]
-        # Tables by the leading bits of the scrambled hash; what collides goes to the next table.
-        self.tables, left = [], np.arange(len(pieces))
-        self.hashes, self.ids = hashes, np.array(ids, np.int32)
         self.log_weight = np.log(weight / self.total)
+        # Every start of a piece has an entry too, so that a search can end where no piece goes on.
+        piece = np.repeat(np.arange(len(pieces)), lengths)
+        upto = np.arange(len(codes)) + 1
+        hashes = (sums[upto] - sums[starts[piece]]) * down[starts[piece]]
+        whole = upto == (starts + lengths)[piece]
+        order = np.lexsort((~whole, hashes))
+        order = order[np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0]
+        self.hashes, self.piece = hashes[order], np.where(whole, piece, -1)[order]
+        self.ids = np.array(ids, np.int32)
+        # Tables by the leading bits of the scrambled hash; what collides goes to the next table.
+        self.tables, left = [], np.arange(len(order))
         while len(left):
-            slot = self.slot(hashes[left], len(self.tables))
+            slot = self.slot(self.hashes[left], len(self.tables))
             _, first = np.unique(slot, return_index=True)
             table = np.full(1 << 18, -1, np.int32)
             table[slot[first]] = left[first]
@@ -114,14 +116,19 @@ class Vocabulary:
         np.cumsum(_scramble(codes.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(codes) + 1)[:-1], out=sums[1:])
         return sums, _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The position of each hash among the pieces, -1 for none."""
-        found = np.full(len(hashes), -1, np.int32)
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are the start of a piece, and the number of the piece that each of those is (-1: none)."""
+        entry = np.full(len(hashes), -1, np.int32)
+        open_ = np.arange(len(hashes))
         for i, table in enumerate(self.tables):
-            entry = table[self.slot(hashes, i)]
-            hit = (entry >= 0) & (self.hashes[entry] == hashes)
-            found[hit] = entry[hit]
-        return found
+            found = table[self.slot(hashes[open_], i)]
+            taken = found >= 0  # an empty slot means that no later table has the hash either
+            open_, found = open_[taken], found[taken]
+            same = self.hashes[found] == hashes[open_]
+            entry[open_[same]] = found[same]
+            open_ = open_[~same]
+        known = np.flatnonzero(entry >= 0)
+        return known, self.piece[entry[known]]
 
 
 class Lattice:
@@ -133,32 +140,38 @@ class Lattice:
     the probabilities of the steps from this place so far.
     """
 
-    def __init__(self, units: list[str], vocabulary: Vocabulary):
-        codes = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").copy()
+    def __init__(self, codes: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary):
         codes[codes == _SPACE] = _LITERAL
         codes[codes == 32] = _SPACE
-        lengths = np.fromiter(map(len, units), np.int64, len(units))
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
         count = len(codes)
         sums, down = vocabulary.sums(codes)
         room = np.repeat(self.ends, lengths) - np.arange(count)
         single = np.zeros(count, bool)
-        at, steps = np.arange(count), []
-        for n in range(1, REACH + 1):
-            at = at[room[at] >= n]
-            found = vocabulary.find((sums[at + n] - sums[at]) * down[at])
-            hit = np.flatnonzero(found >= 0)
+        at, steps, n = np.arange(count), [], 0
+        while len(at):
+            n += 1
+            known, piece = vocabulary.find((sums[at + n] - sums[at]) * down[at])
+            at = at[known]
+            hit, piece = at[piece >= 0], piece[piece >= 0]
             # A constant factor per character changes no probability and keeps the sums near 1.
-            steps.append((at[hit], np.full(len(hit), n), vocabulary.ids[found[hit]],
-                          np.exp(vocabulary.log_weight[found[hit]] + 3.0 * n)))
+            steps.append((hit, np.full(len(hit), n), vocabulary.ids[piece], np.exp(vocabulary.log_weight[piece] + 3.0 * n)))
             if n == 1:
-                single[at[hit]] = True
+                single[hit] = True
+            at = at[room[at] > n]
         steps.append(self._bytes(codes, np.flatnonzero(~single), vocabulary))
         place, reach, piece, weight = (np.concatenate(c) for c in zip(*steps))
-        order = np.argsort(place, kind="stable")
+        self.options = np.bincount(place, minlength=count)
+        self.first = np.concatenate([[0], np.cumsum(self.options)])
+        # Steps come by their length: each goes behind the shorter ones from the same place.
+        slot, free = [], self.first[:-1].copy()
+        for at, *_ in steps:
+            slot.append(free[at])
+            free[at] += 1
+        order = np.empty(len(place), np.int64)
+        order[np.concatenate(slot)] = np.arange(len(place))
         self.place, self.reach, self.piece = place[order], reach[order], piece[order]
-        self.first = np.searchsorted(self.place, np.arange(count + 1))
         self._chances(weight[order], count)
 
     def _bytes(self, codes: np.ndarray, missing: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
@@ -178,7 +191,7 @@ class Lattice:
 
     def _chances(self, weight: np.ndarray, count: int) -> None:
         """Backward sums of weights, from every place that no piece crosses to the one before it."""
-        wide = self.reach > 1
+        wide, longest = self.reach > 1, self.reach.max(initial=1)
         crossed = np.cumsum(np.bincount(self.place[wide] + 1, minlength=count + 1)
                             - np.bincount(self.place[wide] + self.reach[wide], minlength=count + 1))
         closed = np.flatnonzero(crossed == 0)  # 0 and count are always closed
@@ -186,7 +199,7 @@ class Lattice:
         far = distance[self.place]
         order = np.argsort(far.astype(np.int16) if count < 1 << 15 or far.max() < 1 << 15 else far, kind="stable")
         far, place, target, weight = far[order], self.place[order], (self.place + self.reach)[order], weight[order]
-        total = np.ones(count + 1)
+        total = np.ones(count + longest)
         chance = np.empty(len(weight))
         cuts = [0, *(np.flatnonzero(np.diff(far)) + 1), len(far)]
         for begin, end in zip(cuts[:-1], cuts[1:]):
@@ -200,14 +213,13 @@ class Lattice:
             total[sources] = sums
             chance[begin:end] = after / np.repeat(sums, np.diff(starts, append=end - begin))
             if here % 32 == 0:  # only ratios matter to the places before
-                total[sources[:, None] + np.arange(REACH)] /= sums[:, None]
+                total[sources[:, None] + np.arange(longest)] /= sums[:, None]
         self.chance = np.empty(len(weight))
         self.chance[order] = chance
-        options = np.diff(self.first)
+        options = self.options
         running = np.concatenate([[0.0], np.cumsum(self.chance)])
         self.upto = running[1:] - np.repeat(running[self.first[:-1]], options)
         self.upto[self.first[1:] - 1] = 1.0
-        self.options = options
         self.log_chance = np.log(self.chance)
         with np.errstate(divide="ignore"):
             others = np.where(options[self.place] > 1, np.maximum(1 - self.chance, 1e-300), 0)
@@ -230,14 +242,21 @@ class Sampler:
     """Draws segmentations for a batch of texts, all texts at once."""
 
     def __init__(self, texts: list[str], keys: np.ndarray, vocabulary: Vocabulary):
-        table: dict[str, int] = {}
-        number = table.setdefault
-        units = [[number(u, len(table)) for u in _UNIT.findall(" " + t)] if t else [] for t in texts]
-        counts = np.array([len(u) for u in units])
         self.count, self.keys = len(texts), keys.astype(np.int64).view(np.uint64)
-        self.lattice = Lattice(list(table), vocabulary)
-        self.unit_type = np.fromiter(chain.from_iterable(units), np.int64, counts.sum())
-        self.unit_text = np.repeat(np.arange(len(texts)), counts)
+        codes = np.frombuffer("".join([" " + t if t else "" for t in texts]).encode("utf-32-le"), "<u4")
+        lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        opens = codes == 32  # a unit opens at a space that follows no other space of its text
+        opens[1:] &= codes[:-1] != 32
+        opens[begins[lengths > 0]] = True
+        start = np.flatnonzero(opens)
+        size = np.diff(start, append=len(codes))
+        sums, down = vocabulary.sums(codes)
+        _, first, self.unit_type = np.unique((sums[start + size] - sums[start]) * down[start],
+                                             return_index=True, return_inverse=True)
+        self.lattice = Lattice(codes[_spans(start[first], (start + size)[first])], size[first], vocabulary)
+        counts = np.bincount(np.searchsorted(begins + lengths, start, side="right"), minlength=self.count)
+        self.unit_text = np.repeat(np.arange(self.count), counts)
         within = np.arange(len(self.unit_text)) - np.repeat(np.cumsum(counts) - counts, counts)
         self.unit_keys = _scramble(self.keys[self.unit_text] + within.astype(np.uint64) * _GOLDEN)
 
@@ -319,6 +338,7 @@ class Sampler:
                 nth: int) -> _Path:
         """Follow the best waiting set of each text: an untried step at its place, then on to the end."""
         lattice = self.lattice
+        options = np.arange(lattice.options.max(initial=1))
         kept, shared = [], np.zeros(self.count, np.int64)
         open_unit = np.full(self.count, -1)
         chosen_unit, chosen_place = [], []
@@ -326,9 +346,9 @@ class Sampler:
             texts = np.flatnonzero(alive & (place >= 0) & (open_unit < 0))
             at = place[texts]
             node = lattice.place[path.step[at]]
-            option = np.minimum(lattice.first[node][:, None] + np.arange(REACH + 1), len(lattice.chance) - 1)
-            chance = np.where(np.arange(REACH + 1) < lattice.options[node][:, None], lattice.chance[option], 0)
-            chance[(path.tried[at][:, None] >> np.arange(REACH + 1)) & 1 == 1] = 0
+            option = np.minimum(lattice.first[node][:, None] + options, len(lattice.chance) - 1)
+            chance = np.where(options < lattice.options[node][:, None], lattice.chance[option], 0)
+            chance[(path.tried[at][:, None] >> options) & 1 == 1] = 0
             total = np.cumsum(chance, axis=1)
             draw = _uniform(self.keys[texts], 64 * nth + 61) * total[:, -1]
             pick = np.minimum((total <= draw[:, None]).sum(axis=1), lattice.options[node] - 1)
@@ -394,7 +414,7 @@ def segment(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary, samples:
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
+                         text_col: str = "text", seed_cols: Sequence[str] = (), decode: bool = False) -> DataFrame:
     """(id, sample, pieces, log_probability, log_inclusion) for each row and drawn segmentation.
 
     ``pieces`` are the ids of a SentencePiece model with byte pieces, whose file
@@ -402,7 +422,12 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, id_
     and are numbered by falling perturbed value; a text with fewer ways to be
     written has fewer rows. NULL and empty texts have one row without pieces.
     ``log_inclusion`` is the log of the chance that a sample of this size holds
-    the segmentation. Rows with the same id and text get the same samples.
+    the segmentation. Rows with the same id, text and ``seed_cols`` get the same
+    samples: a column that numbers the copies of a row gives each its own.
+
+    With ``decode`` the text that the pieces stand for is returned as
+    ``decoded``. A text is searched as a whole, which takes about 100 bytes of a
+    worker's memory for each of its characters.
     """
     with open(model_file, "rb") as file:
         model = file.read()
@@ -410,26 +435,29 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, id_
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model) if decode else None
         for batch in batches:
-            texts, keys = batch.column("text").to_pylist(), batch.column("key").to_numpy()
-            sizes = np.cumsum([len(t) for t in texts])
-            cuts = np.flatnonzero(np.diff(sizes // BATCH_CHARS)) + 1
-            for part in np.split(np.arange(len(texts)), cuts):
-                if not len(part):
-                    continue
+            lengths = pc.utf8_length(batch.column("text")).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BATCH_CHARS)) + 1
+            for begin, end in zip([0, *cuts], [*cuts, len(batch)]):
+                part = batch.slice(begin, end - begin)
+                texts = part.column("text").to_pylist()
                 for which, nth, ids, counts, log_probability, inclusion in segment(
-                        [texts[i] for i in part], keys[part], vocabulary, samples):
+                        texts, part.column("key").to_numpy(), vocabulary, samples):
                     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").take(pa.array(part[which])), pa.array(np.full(len(which), nth, np.int32)),
-                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))),
-                         pa.array(log_probability), pa.array(inclusion)],
-                        names=["id", "sample", "pieces", "log_probability", "log_inclusion"])
+                    pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+                    columns = {"id": part.column("id").take(pa.array(which)),
+                               "sample": pa.array(np.full(len(which), nth, np.int32)), "pieces": pieces,
+                               "log_probability": pa.array(log_probability), "log_inclusion": pa.array(inclusion)}
+                    if processor:
+                        columns["decoded"] = pa.array([processor.decode(p) for p in pieces.to_pylist()], pa.string())
+                    yield pa.record_batch(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                       F.xxhash64(id_col, text_col).alias("key"))
-    return rows.mapInArrow(compute, f"id {id_field.dataType.simpleString()}, sample int, pieces array<int>, "
-                                    "log_probability double, log_inclusion double").withColumnRenamed("id", id_col)
+                       F.xxhash64(id_col, text_col, *seed_cols).alias("key"))
+    columns = (f"id {id_field.dataType.simpleString()}, sample int, pieces array<int>, log_probability double, "
+               "log_inclusion double" + ", decoded string" * decode)
+    return rows.mapInArrow(compute, columns).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(pieces: Column, model_file: str) -> Column:
