@@ -34,13 +34,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A mix of one and a half times the words, with sources weighted 3:1:2."""
-    return mixing.mixed_documents(docs, weights=(3, 1, 2), share=1.5, max_passes=2)
+    """A mix of one and a half times the words, with sources weighted 3:1:2; ``pass`` numbers the copies of a document."""
+    return mixing.mixed_documents(docs, weights=(3, 1, 2), share=1.5, max_passes=2, pass_col="pass")
 
 
 def encode_samples(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document as piece ids."""
-    return segmentations.sample_segmentations(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Two sampled segmentations of every document as piece ids; copies of a document get samples of their own."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentations.sample_segmentations(docs, model, seed_cols=[c for c in docs.columns if c == "pass"])
 
 
 STAGES = [
