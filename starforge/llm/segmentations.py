@@ -423,7 +423,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, id_
     written has fewer rows. NULL and empty texts have one row without pieces.
     ``log_inclusion`` is the log of the chance that a sample of this size holds
     the segmentation. Rows with the same id, text and ``seed_cols`` get the same
-    samples: a column that numbers the copies of a row gives each its own.
+    samples: with a column that numbers the copies of a row, each copy is drawn
+    on its own, so only short texts, which have few likely ways, repeat samples.
 
     With ``decode`` the text that the pieces stand for is returned as
     ``decoded``. A text is searched as a whole, which takes about 100 bytes of a
