@@ -68,17 +68,22 @@ class Vocabulary:
         size = processor.vocab_size()
         self.size = size
         self.byte_ids = np.full(256, -1)
-        pieces, ids, ranks = [], [], []
+        pieces, ids, ranks, spelling = [], [], [], [b""] * size
         for i in range(size):
             text = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.byte_ids[int(text[3:5], 16)] = i
+                spelling[i] = bytes([int(text[3:5], 16)])
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
                 pieces.append(text)
+                spelling[i] = text.replace(chr(_SPACE), " ").encode("utf-8")
                 ids.append(i)
                 ranks.append(min(size, max(0.0, -processor.get_score(i))))
         if (self.byte_ids < 0).any():
             raise ValueError("the model needs byte pieces, so that every text can be written")
+        self.ends_at_lines = not any("\n" in p and len(p) > 1 for p in pieces)
+        self.spelling = np.frombuffer(b"".join(spelling), np.uint8)
+        self.spelling_end = np.cumsum([len(s) for s in spelling])
         weight = 1 / (np.array(ranks) + 2)
         self.total = weight.sum()
         codes = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
@@ -116,6 +121,17 @@ class Vocabulary:
         np.cumsum(_scramble(codes.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(codes) + 1)[:-1], out=sums[1:])
         return sums, _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
 
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The texts that lists of pieces stand for; ``ids`` has the lists one after another, ``counts`` their sizes."""
+        end = self.spelling_end[ids]
+        start = np.where(ids > 0, self.spelling_end[ids - 1], 0)
+        ends = np.concatenate([[0], np.cumsum(end - start)])[np.concatenate([[0], np.cumsum(counts)])]
+        filled = counts > 0
+        # The space that stands before every text is no part of it.
+        data = np.delete(self.spelling[_spans(start, end)], ends[:-1][filled])
+        ends[1:] -= np.cumsum(filled)
+        return pa.StringArray.from_buffers(len(counts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are the start of a piece, and the number of the piece that each of those is (-1: none)."""
         entry = np.full(len(hashes), -1, np.int32)
@@ -249,6 +265,10 @@ class Sampler:
         opens = codes == 32  # a unit opens at a space that follows no other space of its text
         opens[1:] &= codes[:-1] != 32
         opens[begins[lengths > 0]] = True
+        if vocabulary.ends_at_lines:  # then line feeds are units too, and lines share more words
+            feed = codes == 10
+            opens |= feed
+            opens[1:] |= feed[:-1]
         start = np.flatnonzero(opens)
         size = np.diff(start, append=len(codes))
         sums, down = vocabulary.sums(codes)
@@ -436,7 +456,6 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, id_
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model) if decode else None
         for batch in batches:
             lengths = pc.utf8_length(batch.column("text")).to_numpy()
             cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BATCH_CHARS)) + 1
@@ -446,12 +465,12 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, id_
                 for which, nth, ids, counts, log_probability, inclusion in segment(
                         texts, part.column("key").to_numpy(), vocabulary, samples):
                     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                    pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
                     columns = {"id": part.column("id").take(pa.array(which)),
-                               "sample": pa.array(np.full(len(which), nth, np.int32)), "pieces": pieces,
+                               "sample": pa.array(np.full(len(which), nth, np.int32)),
+                               "pieces": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))),
                                "log_probability": pa.array(log_probability), "log_inclusion": pa.array(inclusion)}
-                    if processor:
-                        columns["decoded"] = pa.array([processor.decode(p) for p in pieces.to_pylist()], pa.string())
+                    if decode:
+                        columns["decoded"] = vocabulary.decode(ids, counts)
                     yield pa.record_batch(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
