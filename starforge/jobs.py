@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a session and a folder of raw feed tables.
 
 ``source_dir`` holds one Parquet table per feed (``order_items.parquet``,
-``products.parquet``, ...). Jobs that the model says must store a table write
-it into a fresh lake under the cluster's shared folder (``spark.checkpoint.dir``)
-and return the stored table read back; report jobs return a lazily planned
-DataFrame built straight from the feeds.
+``products.parquet``, ...). Jobs of a bronze, silver or gold table replace the
+rows of the table of that name and return them read back; their files are under
+the cluster's shared folder (``spark.checkpoint.dir``). Report jobs return a
+lazily planned DataFrame built straight from the feeds.
 """
 
 from __future__ import annotations
@@ -12,98 +12,98 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.functions.dates import month_label
-from starforge.plans import (analytics, approx, feed_documents, pipeline, quality, reports,
-                             snapshots)
+from starforge.plans import (analytics, approx, feed_documents, landing, pipeline, published, quality,
+                             reports, snapshots)
 from starforge.plans import gold
 from starforge.plans.star import RAW_TABLES, Star, feeds_fingerprint
 from starforge.sources.lake import Lake
+from starforge.sources.named_tables import NamedTables
 
 
-def _stored(spark, source_dir, layer, name, label) -> DataFrame:
-    star = Star(spark, source_dir)
-    return pipeline.store_table(star, Lake.for_run(spark, label), layer, name)
+def _stored(spark, source_dir, layer, name) -> DataFrame:
+    return pipeline.store_table(Star(spark, source_dir), NamedTables(spark), layer, name)
 
 
 # -- bronze, silver, gold ---------------------------------------------------------------------
 
 def bronze_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines exactly as landed, with landing file and load time; stored as bronze."""
-    return _stored(spark, source_dir, "bronze", "order_items", "bronze_order_items")
+    return _stored(spark, source_dir, "bronze", "order_items")
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product feed with width, height and rating count typed; stored as bronze."""
-    return _stored(spark, source_dir, "bronze", "products", "bronze_products")
+    return _stored(spark, source_dir, "bronze", "products")
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer feed as text with lineage; stored as bronze."""
-    return _stored(spark, source_dir, "bronze", "customers", "bronze_customers")
+    return _stored(spark, source_dir, "bronze", "customers")
 
 
 def bronze_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Brand feed as text with lineage; stored as bronze."""
-    return _stored(spark, source_dir, "bronze", "brands", "bronze_brands")
+    return _stored(spark, source_dir, "bronze", "brands")
 
 
 def bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category feed as text with lineage; stored as bronze."""
-    return _stored(spark, source_dir, "bronze", "categories", "bronze_categories")
+    return _stored(spark, source_dir, "bronze", "categories")
 
 
 def bronze_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar feed with year, quarter and week typed; stored as bronze."""
-    return _stored(spark, source_dir, "bronze", "calendar", "bronze_calendar")
+    return _stored(spark, source_dir, "bronze", "calendar")
 
 
 def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed, normalised order line per raw key; stored as silver from stored bronze."""
-    return _stored(spark, source_dir, "silver", "order_items", "silver_order_items")
+    return _stored(spark, source_dir, "silver", "order_items")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with weights, lengths, codes, materials and rating counts repaired."""
-    return _stored(spark, source_dir, "silver", "products", "silver_products")
+    return _stored(spark, source_dir, "silver", "products")
 
 
 def silver_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned brand per code, category aliases mapped."""
-    return _stored(spark, source_dir, "silver", "brands", "silver_brands")
+    return _stored(spark, source_dir, "silver", "brands")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """One category per upper-cased code."""
-    return _stored(spark, source_dir, "silver", "categories", "silver_categories")
+    return _stored(spark, source_dir, "silver", "categories")
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with an id, missing phones filled."""
-    return _stored(spark, source_dir, "silver", "customers", "silver_customers")
+    return _stored(spark, source_dir, "silver", "customers")
 
 
 def silver_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """One calendar row per day-first date, with quarter and week labels."""
-    return _stored(spark, source_dir, "silver", "calendar", "silver_calendar")
+    return _stored(spark, source_dir, "silver", "calendar")
 
 
 def gold_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line fact in INR, built bronze -> silver -> gold and row-count checked."""
-    return _stored(spark, source_dir, "gold", "fact_order_items", "gold_fact_order_items")
+    return _stored(spark, source_dir, "gold", "fact_order_items")
 
 
 def gold_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with brand and category names."""
-    return _stored(spark, source_dir, "gold", "dim_products", "gold_dim_products")
+    return _stored(spark, source_dir, "gold", "dim_products")
 
 
 def gold_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with sales region."""
-    return _stored(spark, source_dir, "gold", "dim_customers", "gold_dim_customers")
+    return _stored(spark, source_dir, "gold", "dim_customers")
 
 
 def gold_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date dimension with integer key, month name and weekend flag."""
-    return _stored(spark, source_dir, "gold", "dim_date", "gold_dim_date")
+    return _stored(spark, source_dir, "gold", "dim_date")
 
 
 def gold_fact_order_items_exact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,9 +157,11 @@ def api_snapshot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_api_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the latest accepted document per feed and day (rerun-safe); rejects set aside."""
-    return snapshots.land_snapshots(Star(spark, source_dir).responses(),
-                                    Lake.for_run(spark, "land_api_snapshots"))
+    """Store the latest accepted document per feed and day; rejects set aside.
+
+    All landings from one folder of replies share a store: one replaces the days it lands and keeps the others.
+    """
+    return snapshots.land_snapshots(Star(spark, source_dir).responses(), Lake.lasting(spark, "snapshots", source_dir))
 
 
 def api_feed_daily_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,3 +485,38 @@ def snapshot_document_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def api_fetch_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes each feed was fetched after its daily schedule, per feed and month."""
     return snapshots.fetch_delays(Star(spark, source_dir).responses())
+
+
+def market_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each market's commodity prices beside those of the previous reading."""
+    return feed_documents.market_price_changes(market_price_readings(spark, source_dir))
+
+
+def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, repeated and quarantined rows of each landed order file."""
+    return landing.landing_file_report(Star(spark, source_dir).feed("order_items"))
+
+
+def revenue_by_landing_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and net INR per order month by how many days late they landed."""
+    return landing.revenue_by_landing_lag(Star(spark, source_dir).feed("order_items"))
+
+
+def customer_order_rhythm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usual days between each customer's orders, and how long the customer has been silent."""
+    return reports.customer_order_rhythm(Star(spark, source_dir).feed("order_items"))
+
+
+def fact_currency_mix_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currencies and share of unpriced lines per customer."""
+    return reports.fact_currency_mix_by_customer(
+        _fact(spark, source_dir, "customer_id", "transaction_id", "unit_price_currency"))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, buyers and net INR per month, region and category, with all subtotals; a stored gold table."""
+    star, tables = Star(spark, source_dir), NamedTables(spark)
+    tables.write(star.fact(), "gold", "fact_order_items")
+    tables.write(star.dim_customers(), "gold", "dim_customers")
+    tables.write(star.dim_products(), "gold", "dim_products")
+    return published.sales_cube(tables)

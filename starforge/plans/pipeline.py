@@ -19,6 +19,7 @@ from starforge.functions.dates import date_key, parse_date, ORDER_DATE_FORMAT
 from starforge.plans import gold, silver
 from starforge.plans.star import Star
 from starforge.sources.lake import Lake
+from starforge.sources.named_tables import NamedTables
 
 DIMENSION_FEEDS = ["brands", "categories", "products", "customers", "calendar"]
 DIMENSION_TABLES = ([("bronze", f) for f in DIMENSION_FEEDS] + [("silver", f) for f in DIMENSION_FEEDS]
@@ -53,12 +54,13 @@ def build_table(star: Star, lake: Lake, layer: str, name: str) -> DataFrame:
     raise ValueError(f"unknown table {layer}.{name}")
 
 
-def refresh(star: Star, lake: Lake, tables: Sequence[tuple[str, str]], resume: bool = True) -> DataFrame:
+def refresh(star: Star, lake: Lake | NamedTables, tables: Sequence[tuple[str, str]], resume: bool = True) -> DataFrame:
     """Build ``tables`` in order, replacing each whole; return their stored row counts.
 
     With ``resume`` (the default) tables already completed in this lake are
     kept, so a restart after a stop finishes only the missing ones with the
-    same load time. The stored fact's row count is checked against silver.
+    same load time; named tables are always replaced, so they take no ``resume``.
+    The stored fact's row count is checked against silver.
     """
     star.as_of = lake.start_run(star.as_of) if resume else (star.as_of or datetime.now().astimezone())
 
@@ -103,10 +105,10 @@ def tables_for(layer: str, name: str) -> list[tuple[str, str]]:
     return [(lay, feed) for lay in earlier for feed in feeds] + [(layer, name)]
 
 
-def store_table(star: Star, lake: Lake, layer: str, name: str) -> DataFrame:
+def store_table(star: Star, tables: NamedTables, layer: str, name: str) -> DataFrame:
     """Store one table and the layers it reads (each replaced whole); return it read back."""
-    refresh(star, lake, tables_for(layer, name))
-    return lake.read(layer, name)
+    refresh(star, tables, tables_for(layer, name), resume=False)
+    return tables.read(layer, name)
 
 
 # -- incremental loads -------------------------------------------------------------------------
@@ -131,30 +133,26 @@ def merge_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(incoming)
 
 
-def upsert_silver_order_items(lake: Lake, bronze_increment: DataFrame,
+def upsert_silver_order_items(tables: NamedTables, bronze_increment: DataFrame,
                               as_of: datetime | None = None) -> DataFrame:
     """Merge a batch of landed order lines into the stored silver table by raw key.
 
     The increment is deduplicated by raw (order_id, item_seq) text and parsed
     like silver; a key it holds replaces the stored row, a new key is added.
     Merging the same increment again changes nothing but the processing time
-    of its rows. The merged rows are first written to a staging table and then
-    copied over the current one, so a table is never overwritten while it is
-    being read.
+    of its rows. The merged rows are written once, to files of their own, and
+    then take the table's name: a stop before that leaves the table as it was.
     """
     incoming = _silver_with_raw_key(bronze_increment, as_of)
-    current = lake.read("silver", "order_items")
-    keys = ["order_id", RAW_ITEM_SEQ]
-    merged = merge_by_key(current, incoming.select(*current.columns), keys)
-    staged = lake.write(merged, "silver", "order_items_merge")
-    return lake.write(staged, "silver", "order_items")
+    current = tables.read("silver", "order_items")
+    merged = merge_by_key(current, incoming.select(*current.columns), ["order_id", RAW_ITEM_SEQ])
+    return tables.write(merged, "silver", "order_items")
 
 
-def initial_silver_order_items(lake: Lake, bronze_initial: DataFrame,
+def initial_silver_order_items(tables: NamedTables, bronze_initial: DataFrame,
                                as_of: datetime | None = None) -> DataFrame:
     """First load of the silver order lines that later merges update."""
-    return lake.write(_silver_with_raw_key(bronze_initial, as_of), "silver", "order_items",
-                      merge_schema=False)
+    return tables.write(_silver_with_raw_key(bronze_initial, as_of), "silver", "order_items", merge_schema=False)
 
 
 def visible_silver(stored: DataFrame) -> DataFrame:

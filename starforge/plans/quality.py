@@ -138,18 +138,22 @@ def late_order_lines(raw_items: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")))
 
 
+def quarantine_reasons(raw_items: DataFrame) -> Column:
+    """The checks that each raw line fails, in a fixed order; empty for a good line."""
+    parsed = clean_order_fields(raw_items)
+    checks = [F.when(F.col("order_id").isNull(), F.lit("order_id"))]
+    checks += [F.when(F.col(c).isNotNull() & parsed[c].isNull(), F.lit(c)) for c in PARSED_ORDER_FIELDS]
+    checks += [F.when(~is_priced("unit_price_currency"), F.lit("currency"))]
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
 def quarantine_order_items(raw_items: DataFrame) -> DataFrame:
     """Raw lines lacking an order id, with unparsable fields or an unpriced currency.
 
     ``reasons`` names the failed checks in a fixed order; lines passing every
     check are absent. Nothing is deduplicated.
     """
-    parsed = clean_order_fields(raw_items)
-    checks = [F.when(F.col("order_id").isNull(), F.lit("order_id"))]
-    checks += [F.when(F.col(c).isNotNull() & parsed[c].isNull(), F.lit(c)) for c in PARSED_ORDER_FIELDS]
-    checks += [F.when(~is_priced("unit_price_currency"), F.lit("currency"))]
-    reasons = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (raw_items.select(*RAW_ORDER_COLUMNS, reasons.alias("reasons"))
+    return (raw_items.select(*RAW_ORDER_COLUMNS, quarantine_reasons(raw_items).alias("reasons"))
             .where(F.size("reasons") > 0))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import month_label, weekday_name
+from starforge.functions.dates import ORDER_DATE_FORMAT, month_label, parse_date, weekday_name
 from starforge.functions.money import currency_key, is_priced
 from starforge.operators.dedup import one_row_per_key
 from starforge.operators.frames import preview_rows
@@ -300,3 +300,35 @@ def preview_order_lines(fact: DataFrame, n: int = 20) -> DataFrame:
     """The first n fact rows by order id then line number, NULLs last."""
     return preview_rows(fact, n, [F.col("transaction_id").asc_nulls_last(),
                                   F.col("seq_no").asc_nulls_last()])
+
+
+def customer_order_rhythm(raw_items: DataFrame) -> DataFrame:
+    """Usual and longest days between the orders of each customer, beside the days since the last one.
+
+    Only customers with two order days or more. A customer's order days are
+    merged into one list, which the calendar bounds, so any number of lines of
+    one customer is reduced before the shuffle. The median is the lower one.
+    """
+    dated = (raw_items.select("customer_id", parse_date("dt", ORDER_DATE_FORMAT).alias("day"))
+             .where(F.col("day").isNotNull() & F.col("customer_id").isNotNull()))
+    latest = dated.agg(F.max("day")).first()[0]
+    per_customer = (dated.groupBy("customer_id").agg(F.sort_array(F.collect_set("day")).alias("days"))
+                    .where(F.size("days") > 1))
+    count = F.size("days")
+    gaps = F.sort_array(F.zip_with(F.slice("days", F.lit(2), count - 1), F.slice("days", F.lit(1), count - 1),
+                                   lambda later, day: F.datediff(later, day)))
+    rhythm = per_customer.withColumn("gaps", gaps).select(
+        "customer_id", count.cast("bigint").alias("order_days"),
+        F.element_at("gaps", F.ceil(F.size("gaps") / 2).cast("int")).alias("median_gap_days"),
+        F.element_at("gaps", -1).alias("longest_gap_days"), F.element_at("days", -1).alias("last_date"))
+    silent = F.datediff(F.lit(latest).cast("date"), "last_date")
+    return rhythm.select("*", silent.alias("silent_days"), (silent > F.col("longest_gap_days")).cast("int").alias("overdue"))
+
+
+def fact_currency_mix_by_customer(fact: DataFrame) -> DataFrame:
+    """Currencies of each customer and the share of lines in a currency without a rate."""
+    unpriced = F.count_if(~is_priced("unit_price_currency"))
+    return (fact.where(F.col("customer_id").isNotNull() & F.col("transaction_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(_lines(), F.sort_array(F.collect_set(currency_key("unit_price_currency"))).alias("currencies"),
+                 unpriced.alias("unpriced_lines"), (unpriced / F.count(F.lit(1))).alias("unpriced_share")))

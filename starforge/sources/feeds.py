@@ -35,8 +35,10 @@ def bind_by_position(df: DataFrame, schema: StructType) -> list[Column]:
 
 
 # How landed CSV files are written: quotes inside a quoted field are doubled, and such a
-# field may hold line breaks. Batch and streaming readers share these settings.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "PERMISSIVE",
+# field may hold line breaks. Nothing between two commas is NULL, "" is an empty text; the
+# reader tells them apart only when NULL has a mark of its own, here one that no text consists of.
+# Batch and streaming readers share these settings.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "PERMISSIVE", "nullValue": "\0",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -68,13 +70,13 @@ def read_table_feed(spark: SparkSession, path: str, schema: StructType,
 
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                   relative_to: str | None = None) -> DataFrame:
-    """All CSV files matching ``path``: header skipped, fields bound by position.
+    """All CSV files under ``path`` (a folder or a pattern): header skipped, fields bound by position.
 
     Every field is read as text (padding kept) and typed by the same rules as
     :func:`bind_by_position`, so a bad typed field becomes NULL.
     """
     raw = (spark.read.schema(text_schema(schema))
-           .options(**CSV_OPTIONS).option("sep", sep).csv(path))
+           .options(**CSV_OPTIONS, recursiveFileLookup=True, sep=sep).csv(path))
     source = relative_path(source_path(), relative_to)
     return raw.select(*bind_by_position(raw, schema), source.alias("source_file"))
 

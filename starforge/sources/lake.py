@@ -100,6 +100,12 @@ class Lake:
         """A fresh lake in a new folder under the cluster's shared folder."""
         return cls(spark, run_dir(spark, label))
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, label: str, source: str) -> "Lake":
+        """The one lake for ``label`` and what is read from ``source``, found again by every run."""
+        digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        return cls(spark, f"{shared_dir(spark)}/starforge/lasting/{label}-{digest}")
+
     # -- file-system helpers (Hadoop FileSystem, so any cluster store works) --
     def _path(self, path: str):
         jvm = self.spark.sparkContext._jvm

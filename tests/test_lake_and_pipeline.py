@@ -9,6 +9,7 @@ from starforge import jobs
 from starforge.plans import pipeline
 from starforge.plans.star import Star
 from starforge.sources.lake import Lake
+from starforge.sources.named_tables import NamedTables
 
 
 def test_evolve_schema_keeps_old_columns_as_null(spark):
@@ -69,14 +70,14 @@ def test_merge_by_key_matches_null_keys(spark):
 
 def test_upsert_twice_changes_nothing(spark, sf0001):
     star = Star(spark, sf0001, dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc))
-    lake = Lake.for_run(spark, "test-upsert")
+    tables = NamedTables(spark, "test_upsert")
     bronze = star.bronze("order_items")
     day = F.to_date(F.regexp_extract("source_file", r"/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
     initial, increment = bronze.where(day < "2025-01-01"), bronze.where(day >= "2025-01-01")
-    pipeline.initial_silver_order_items(lake, initial)
-    once = pipeline.visible_silver(pipeline.upsert_silver_order_items(lake, increment)).drop("processed_time")
+    pipeline.initial_silver_order_items(tables, initial)
+    once = pipeline.visible_silver(pipeline.upsert_silver_order_items(tables, increment)).drop("processed_time")
     a = sorted(map(tuple, once.collect()), key=str)
-    twice = pipeline.visible_silver(pipeline.upsert_silver_order_items(lake, increment)).drop("processed_time")
+    twice = pipeline.visible_silver(pipeline.upsert_silver_order_items(tables, increment)).drop("processed_time")
     assert sorted(map(tuple, twice.collect()), key=str) == a
     keys = bronze.select("order_id", "item_seq").distinct().count()
     assert len(a) == keys
