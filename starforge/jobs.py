@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.functions.dates import month_label
 from starforge.plans import (analytics, approx, feed_documents, landing, pipeline, published, quality,
-                             reports, snapshots)
+                             recommendations, reports, snapshots)
 from starforge.plans import gold
 from starforge.plans.star import RAW_TABLES, Star, feeds_fingerprint
 from starforge.sources.lake import Lake
@@ -520,3 +520,13 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     tables.write(star.dim_customers(), "gold", "dim_customers")
     tables.write(star.dim_products(), "gold", "dim_products")
     return published.sales_cube(tables)
+
+
+def order_feed_profile_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and estimated distinct values of the order feed per landing month and year, from stored summaries."""
+    return published.feed_profile(NamedTables(spark), Star(spark, source_dir).feed("order_items"))
+
+
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten products per customer that others often buy together with the customer's own."""
+    return recommendations.recommend_products(_fact(spark, source_dir, "customer_id", "transaction_id", "product_id"))

@@ -81,6 +81,22 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType, sep: str =
     return raw.select(*bind_by_position(raw, schema), source.alias("source_file"))
 
 
+def read_unquoted_lines(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
+                        relative_to: str | None = None) -> DataFrame:
+    """Lines of all files under ``path`` whose fields are separated but never quoted, headers skipped.
+
+    A line with as many fields as declared fills them by position, as text; an
+    empty field is NULL. Any other line leaves them all NULL and is kept whole in
+    ``broken_line``, which is NULL for good lines.
+    """
+    declared = text_schema(schema).add("broken_line", "string")
+    raw = (spark.read.schema(declared).option("columnNameOfCorruptRecord", "broken_line")
+           .csv(path, sep=sep, header=True, quote="", mode="PERMISSIVE", recursiveFileLookup=True))
+    good = F.col("broken_line").isNull()
+    return raw.select(*[F.when(good, F.col(f.name)).alias(f.name) for f in schema.fields],
+                      relative_path(source_path(), relative_to).alias("source_file"), "broken_line")
+
+
 def load_time(as_of: datetime | None = None) -> Column:
     """The run's load time: a fixed instant when given, else the query's start time."""
     return F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
