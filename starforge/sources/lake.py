@@ -142,6 +142,10 @@ class Lake:
         table = self.path(layer, name)
         return self._exists(f"{table}/_SUCCESS") and self._exists(f"{table}/{_SCHEMA_FILE}")
 
+    def has_partitions(self, layer: str, name: str) -> bool:
+        """True once partitions of the table were stored; overwriting them leaves no commit marker for ``exists``."""
+        return self._exists(f"{self.path(layer, name)}/{_SCHEMA_FILE}")
+
     def schema(self, layer: str, name: str) -> StructType:
         text = self._read_text(f"{self.path(layer, name)}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
