@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from starforge import jobs
 from starforge.functions.dates import parse_date
