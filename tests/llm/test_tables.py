@@ -72,8 +72,7 @@ def test_mix_meets_its_targets(odd_docs, no_docs, monkeypatch):
 
 
 def test_nearest_vectors_match_comparing_all(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "VECTORS_PER_BLOCK", 150)
-    monkeypatch.setattr(nearest, "QUERIES_PER_BLOCK", 20)
+    monkeypatch.setattr(nearest, "VALUES_PER_LIST", 32 * 50)
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((8, 32))
     vectors = (centres[rng.integers(0, 8, 700)] + 0.4 * rng.standard_normal((700, 32))).astype(np.float32)
@@ -96,3 +95,30 @@ def test_nearest_vectors_match_comparing_all(spark, monkeypatch):
         assert matches == sorted(matches, key=lambda m: (-m[1], m[0]))
     assert hits >= 0.98 * 10 * len(found)
     assert nearest.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_vector_that_a_third_of_the_rows_repeat(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "VALUES_PER_LIST", 16 * 4)  # long lists are cut into blocks
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((600, 16))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id int, embedding array<double>")
+    found = nearest.nearest_vectors(table, table.where("vec_id % 30 = 0"), k=5).orderBy("query_id", "rank").collect()
+    # Every query is one of the copies, so its nearest are the smallest ids of the others.
+    assert len(found) == 20 * 5
+    for query in range(0, 600, 30):
+        own = np.setdiff1d(np.arange(0, 600, 3), [query])[:5]
+        longer = [i for i in range(600) if i % 3 and vectors[i] @ vectors[0] > vectors[0] @ vectors[0]]
+        best = sorted(longer, key=lambda i: -(vectors[i] @ vectors[0]))[:5]
+        assert [r["vec_id"] for r in found if r["query_id"] == query] == [*best, *own][:5]
+
+
+def test_queries_visit_few_lists_where_vectors_form_groups(monkeypatch):
+    monkeypatch.setattr(nearest, "VALUES_PER_LIST", 32 * 100)
+    rng = np.random.default_rng(8)
+    grouped = rng.standard_normal((40, 32))[rng.integers(0, 40, 4_000)] + 0.05 * rng.standard_normal((4_000, 32))
+    even = rng.standard_normal((4_000, 32))
+    ids = np.arange(4_000)
+    few, many = (nearest.fit_lists(ids, v, 1.0, ids[:200], v[:200], 1.0, 10) for v in (grouped, even))
+    assert len(few.centres) == len(many.centres) == 40
+    assert few.visits <= 8 < many.visits
