@@ -75,29 +75,45 @@ def as_text(a: Column) -> Column:
 
 
 _BYTES_PER_RANGE = 16 << 20
+_ROWS_PER_RANGE = 50_000
+#: Beyond this many, ranges grow instead: the list of their starts is part of every task.
+_MOST_RANGES = 1 << 16
+_DRAWN_PER_RANGE = 32
+
+
+def _range_starts(docs: DataFrame, id_col: str, text_col: str) -> list[int]:
+    """The first id of each range: ids that occur, about evenly spaced, for so much text or so many rows."""
+    size, count, low = docs.agg(F.sum(F.octet_length(text_col)), F.count(F.lit(1)), F.min(id_col)).first()
+    ranges = min(_MOST_RANGES, 1 + max((size or 0) // _BYTES_PER_RANGE, count // _ROWS_PER_RANGE))
+    if low is None or ranges == 1:
+        return [] if low is None else [low]
+    share = min(1.0, _DRAWN_PER_RANGE * ranges / count)
+    drawn = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30))).agg(
+        F.sort_array(F.collect_set(id_col))).first()[0]
+    return sorted({low, *(drawn[i * len(drawn) // ranges] for i in range(1, ranges) if drawn)})
+
+
+def _constant(ids: list[int]) -> Column:
+    """An array of ids that takes one place in the plan, however long it is."""
+    return F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>") if ids else (
+        F.array().cast("array<bigint>"))
 
 
 def with_next_document(docs: DataFrame, id_col: str, text_col: str, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the next document by ascending id; after the last comes the first.
 
-    Ids are cut into ranges at ids that occur, one for every few megabytes of
-    text, so the list of cuts stays short. Each range is ordered on its own,
-    and its first document is also handed to the range before it as a guest.
-    NULL ids come last; rows with equal ids follow by the hash of their text.
+    Ids are cut into ranges of a few megabytes of text or some ten thousand
+    rows. Each range is ordered on its own, and its first document is also
+    handed to the range before it as a guest. NULL ids come last; rows with
+    equal ids follow by the hash of their text.
     """
-    size = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
-    ranges = int(size // _BYTES_PER_RANGE) + 1
-    low, cuts = docs.agg(F.min(id_col), F.percentile_approx(
-        id_col, [i / ranges for i in range(ranges)], 100 * ranges)).first()
-    starts = sorted({low, *cuts}) if cuts else []
+    starts = _range_starts(docs, id_col, text_col)
     # Two short searches instead of one long one: among every step-th start, then between two of them.
     step = max(1, int(len(starts) ** 0.5))
-    coarse, fine = ([F.lit(s).cast("long") for s in x] for x in (starts[::step], starts))
-    empty = F.array().cast("array<bigint>")
     key = F.col(id_col)
     rows = docs.withColumn("skip", F.greatest(F.lit(0), F.size(F.filter(
-        F.array(*coarse) if coarse else empty, lambda s: s <= key)) - 1) * step)
-    near = F.slice(F.array(*fine) if fine else empty, F.col("skip") + 1, F.lit(step))
+        _constant(starts[::step]), lambda s: s <= key)) - 1) * step)
+    near = F.slice(_constant(starts), F.col("skip") + 1, F.lit(step))
     last = max(1, len(starts))
     rows = rows.withColumn("range", F.when(key.isNull(), last).otherwise(
         F.col("skip") + F.size(F.filter(near, lambda s: s <= key))))
@@ -119,7 +135,9 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The edited text has the last quarter of the characters replaced by as many
     (or all) first ones of the next document by ascending id. NULL texts count
     as empty. ``near_edited`` and ``near_next`` estimate the resemblance of the
-    document's shingles to those of the edited text and of the next document.
+    document's shingles to those of the edited text and of the next document;
+    ``kept_edited`` and ``kept_next`` estimate which share of the document's
+    shingles those texts hold, and ``distinct_shingles`` how many it has.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     texts = texts.withColumn("sketch", sketch(F.col("text"), size))
@@ -132,4 +150,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         resemblance(F.col("sketch"), F.col("edited_sketch"), size).alias("near_edited"),
-        resemblance(F.col("sketch"), F.col("next_sketch"), size).alias("near_next"))
+        resemblance(F.col("sketch"), F.col("next_sketch"), size).alias("near_next"),
+        containment(F.col("sketch"), F.col("edited_sketch"), size).alias("kept_edited"),
+        containment(F.col("sketch"), F.col("next_sketch"), size).alias("kept_next"),
+        distinct_shingles(F.col("sketch"), size).alias("distinct_shingles"))
