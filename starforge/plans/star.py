@@ -7,11 +7,15 @@ the feed columns behind them are read and shuffled, once, to deduplicate lines.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import inspect
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.functions import dates, flags, money, numbers, text
+from starforge.operators import dedup, frames, joins
 from starforge.plans import bronze, gold, silver
 from starforge.session import prepare_session
 from starforge.sources import lookups, schemas
@@ -25,10 +29,25 @@ RAW_TABLES = ["order_items", "products", "brands", "categories", "customers", "c
 GOLD_TABLES = ["fact_order_items", "dim_products", "dim_customers", "dim_date"]
 
 
+# Everything that decides what the tables hold: a mended rule in any of these makes stored tables outdated.
+RULE_MODULES = [bronze, silver, gold, dates, flags, money, numbers, text, dedup, frames, joins, schemas, lookups]
+
+
+@functools.cache
+def _code_fingerprint() -> str:
+    return hashlib.sha1("".join(map(inspect.getsource, RULE_MODULES)).encode("utf-8")).hexdigest()
+
+
+def rules_fingerprint() -> str:
+    """Fingerprint of the code and the lookup values (rates, regions, aliases, names) that build the tables."""
+    values = {name: value for name, value in vars(lookups).items() if name.isupper()}
+    return hashlib.sha1(f"{_code_fingerprint()} {values}".encode("utf-8")).hexdigest()
+
+
 def feeds_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Fingerprint of the raw feed files in ``source_dir`` and of the rates and regions applied to them."""
-    rules = hashlib.sha1(repr((sorted(lookups.INR_RATES.items()), lookups.SALES_REGIONS)).encode("utf-8")).hexdigest()
-    return files_fingerprint(spark, [feed_path(source_dir, name) for name in RAW_TABLES]) + "-" + rules[:12]
+    """Fingerprint of the raw feed files in ``source_dir`` and of the rules applied to them."""
+    files = files_fingerprint(spark, [feed_path(source_dir, name) for name in RAW_TABLES])
+    return f"{files}-{rules_fingerprint()[:12]}"
 
 
 def published_star(spark: SparkSession, source_dir: str) -> "StoredStar | None":

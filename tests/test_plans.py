@@ -68,3 +68,14 @@ def test_reports_read_a_published_star(spark, sf0001):
     rebuilt = Star(spark, sf0001, reuse_published=False)
     a, b = reused.fact(), rebuilt.fact()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_changed_rule_makes_the_published_star_outdated(spark, sf0001, monkeypatch):
+    from starforge import jobs
+    from starforge.plans.star import published_star
+    from starforge.sources import lookups
+    jobs.refresh_star_schema(spark, sf0001)
+    monkeypatch.setattr(lookups, "CHANNEL_NAMES", {**lookups.CHANNEL_NAMES, "kiosk": "Kiosk"})
+    assert published_star(spark, sf0001) is None
+    monkeypatch.undo()
+    assert published_star(spark, sf0001) is not None
