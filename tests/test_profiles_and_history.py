@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import jobs
-from starforge.plans import feed_documents, history, published, snapshots
+from starforge.plans import feed_documents, history, published, recommendations, snapshots
 from starforge.plans.feed_tables import refresh_feed_tables
 from starforge.plans.star import Star
 from starforge.sources.lake import Lake
@@ -62,6 +62,17 @@ def test_recommendations_equal_plain_python(spark, source):
     assert sorted(map(tuple, jobs.recommend_products(spark, source).collect())) == sorted(expected)
 
 
+def test_candidates_grow_with_what_customers_own(spark):
+    rules = spark.range(1, 301).selectExpr("'top' AS because_of", "format_string('p%03d', id) AS product_id",
+                                           "1D / (1 + id DIV 7) AS score")
+    # One customer owns only the popular product, another also the first 60 products of its list.
+    owned = spark.createDataFrame([("few", "top"), ("many", "top"), *(("many", f"p{i:03}") for i in range(1, 61))],
+                                  "customer_id string, product_id string")
+    found = recommendations.candidate_products(owned, rules, 10)
+    places = {c: [f"p{i:03}" for i in range(1, last + 1)] for c, last in (("few", 10), ("many", 70))}
+    assert sorted((r.customer_id, r.product_id) for r in found.collect()) == [(c, p) for c in places for p in places[c]]
+
+
 def test_broken_lines_are_kept_whole(spark, tmp_path):
     header = ",".join(f"f{i}" for i in range(13))
     good, quoted = ",".join("abcdefghijklm"), 'x, "y" ,,,,,,,,,,,'
