@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from starforge.plans import snapshots
+from starforge.session import prepare_session
 from starforge.sources.lake import Lake
 
 # Every reply below is made up for the test, including the broken and cut-off bodies.
@@ -13,6 +17,17 @@ def replies(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_long_documents_reach_python_in_small_batches(spark):
+    @F.pandas_udf("int")
+    def batch_rows(bodies: pd.Series) -> pd.Series:
+        return pd.Series(len(bodies), index=bodies.index)
+
+    rows_of_batch = batch_rows(F.repeat(F.lit("x"), F.lit(20_000) + F.col("id").cast("int") % 10))
+    prepare_session(spark)
+    most = spark.range(0, 4000, 1, 1).select(rows_of_batch.alias("n")).agg(F.max("n")).first()[0]
+    assert most * 20_000 <= 20 << 20
+
+
 def test_verdicts(spark):
     t = dt.datetime(2024, 3, 9, 13, 30)
     df = replies(spark, [
