@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import date_key, parse_date, ORDER_DATE_FORMAT
+from starforge.functions.dates import parse_date, ORDER_DATE_FORMAT
 from starforge.plans import gold, silver
 from starforge.plans.star import Star
 from starforge.sources.lake import Lake
@@ -174,11 +174,9 @@ def refresh_fact_dates(lake: Lake, bronze_all: DataFrame, bronze_increment: Data
     touched. The touched dates are bounded by the calendar, and the raw rows
     are reduced to them with a semi join before the deduplication shuffle.
     """
-    def day_id(df):
-        return date_key(parse_date(df["dt"], ORDER_DATE_FORMAT))
-
-    touched = bronze_increment.select(day_id(bronze_increment).alias("_day")).distinct()
-    rows = bronze_all.withColumn("_day", day_id(bronze_all))
+    day = parse_date("dt", ORDER_DATE_FORMAT)
+    touched = bronze_increment.select(day.alias("_day")).distinct()
+    rows = bronze_all.withColumn("_day", day)
     of_touched = rows.join(touched, rows["_day"].eqNullSafe(touched["_day"]), "left_semi").drop("_day")
     fact = gold.gold_fact_order_items(silver.silver_order_items(of_touched))
     return lake.overwrite_partitions(fact, "gold", "fact_order_items", ["date_id"])
