@@ -155,3 +155,18 @@ def test_exact_money_rounds_seven_percent_down(spark):
     row = df.select(a["discount_amount"], a["net_amount"],
                     F.ceil(a["net_amount"] * money.rate_for("cur", exact=True)).cast("bigint")).first()
     assert row[0] == 7 and float(row[1]) == 93.0 and row[2] == 93
+
+
+def test_plain_dates_and_times_are_read_like_their_patterns(spark):
+    days = ["2024-02-29", "2023-02-29", "0000-01-01", "9999-12-31", "2024-13-01", "2024-1-01", " 2024-01-01", "2024-01-01 ",
+            "2024-01-01\n", "1582-10-10", "2024-00-10", "2024-04-31", "", None]
+    clocks = ["00:00:00", "24:00:00", "23:59:60", "23:60:00", "12:34:56", "1:02:03", "12:34:56 ", "12:34"]
+    texts = spark.createDataFrame([(t,) for t in days + [f"{d} {c}" for d in days for c in clocks]], "t string")
+    path = F.concat(F.lit("a/"), F.translate("t", "-", "/"), F.lit("/b.csv"))
+    folder = F.nullif(F.regexp_extract(path, "/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1), F.lit(""))
+    pairs = [(dates.parse_date("t"), F.try_to_date("t", "yyyy-MM-dd")),
+             (dates.parse_timestamp("t"), F.try_to_timestamp("t", F.lit("yyyy-MM-dd HH:mm:ss"))),
+             (dates.landing_date(path), F.try_to_date(folder, "yyyy/MM/dd"))]
+    for read, pattern in pairs:
+        assert texts.where(~read.eqNullSafe(pattern)).select(F.col("t")).collect() == []
+        assert texts.where(read.isNotNull()).count() > 3

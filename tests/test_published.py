@@ -51,6 +51,9 @@ def test_republished_fact_follows_the_landed_files(spark, tmp_path):
     second = published.republish_order_fact(NamedTables(spark, "test_landed"), str(tmp_path))
     assert sorted(map(tuple, second.collect()), key=str) == [
         ("2024-12", 2, 2, 1), ("2025-01", 0, 1, 1), (None, 1, 1, 1)]
+    # The paths of the files are no part of the fact: they are neither decoded nor shuffled with every line.
+    plan = published.landed_order_fact(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "source_file" not in plan
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
