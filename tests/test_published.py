@@ -56,13 +56,8 @@ def test_republished_fact_follows_the_landed_files(spark, tmp_path):
     assert "source_file" not in plan
 
 
-@pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_sales_cube_equals_plain_counts(spark, request, folder):
-    source = request.getfixturevalue(folder)
-    cube = {(r.month, r.region, r.category_name): (r.lines, r.orders, r.customers, r.net_amount_inr)
-            for r in jobs.sales_cube(spark, source).collect()}
-    tables = NamedTables(spark)
-
+def plain_cube(tables):
+    """The sales cube of the stored gold tables, counted row by row."""
     def smallest(name, key, value):
         found = {}
         for row in tables.read("gold", name).where(F.col(key).isNotNull()).collect():
@@ -78,13 +73,49 @@ def test_sales_cube_equals_plain_counts(spark, request, folder):
                      categories.get(row.product_id, "Unknown"))
             for kept in product([True, False], repeat=3):
                 groups[tuple(v if k else None for v, k in zip(place, kept))].append(row)
-    assert cube == {key: (
+    return {key: (
         len(rows), len({r.transaction_id for r in rows}), len({r.customer_id for r in rows} - {None}),
         sum(r.net_amount_inr for r in rows if r.net_amount_inr is not None)
         if any(r.net_amount_inr is not None for r in rows) else None) for key, rows in groups.items()}
+
+
+def cube_rows(cube):
+    return {(r.month, r.region, r.category_name): (r.lines, r.orders, r.customers, r.net_amount_inr) for r in cube.collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_sales_cube_equals_plain_counts(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    cube = cube_rows(jobs.sales_cube(spark, source))
+    assert cube == plain_cube(NamedTables(spark))
     assert spark.table("starforge_gold.sales_cube").count() == len(cube)
 
 
+def test_sales_cube_of_orders_in_many_places(spark):
+    tables = NamedTables(spark, "test_cube")
+    # Made-up lines: few order ids, which are customer ids too, so that each has lines in many months, regions and
+    # categories, some twice; every id is missing at times, and some are in no dimension.
+    line = spark.range(600).select(
+        F.expr("if(id % 11 = 0, NULL, 'A' || id % 7)").alias("transaction_id"),
+        F.expr("if(id % 13 = 0, NULL, 'A' || id % 9)").alias("customer_id"),
+        F.expr("if(id % 17 = 0, NULL, 'P' || id % 5)").alias("product_id"),
+        F.expr("if(id % 19 = 0, NULL, date_add(DATE'2024-01-30', int(id * id % 90)))").alias("transaction_date"),
+        F.expr("if(id % 3 = 0, NULL, id)").alias("net_amount_inr"))
+    tables.write(line.union(line.where("net_amount_inr % 4 = 0")), "gold", "fact_order_items")
+    tables.write(spark.createDataFrame([("A1", "North"), ("A1", "East"), ("A2", "East"), ("A3", "South"), (None, "West")],
+                                       "customer_id string, region string"), "gold", "dim_customers")
+    tables.write(spark.createDataFrame([("P1", "Toys"), ("P2", "Books"), ("P3", "Toys"), (None, "Games")],
+                                       "product_id string, category_name string"), "gold", "dim_products")
+    assert cube_rows(published.sales_cube(tables)) == plain_cube(tables)
+
+    names = {"fact": "fact_order_items", "customers": "dim_customers", "products": "dim_products"}
+    query = spark.sql(published.SALES_CUBE_QUERY.format(**{k: tables.name("gold", t) for k, t in names.items()}))
+    plan = query._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    gathered = next(i for i, step in enumerate(plan) if "RepartitionByExpression" in step)
+    later = [step for step in plan[:gathered] if "Generate" in step or "Aggregate" in step]
+    assert "Aggregate" in later[-1]  # gathered orders and customers are counted before levels are made of them
+
+
 def test_erased_customers_leave_no_trace(spark, odd):
     star, tables = Star(spark, odd), NamedTables(spark, "test_erasure")
     six = [*published.CUSTOMER_TABLES, *published.ORDER_TABLES]
