@@ -141,6 +141,34 @@ def test_erased_customers_leave_no_trace(spark, odd):
     assert glob.glob(f"{root}/starforge/tables/test_erasure_*/*/") == stored
 
 
+def test_erasing_reads_no_table_twice(spark, monkeypatch):
+    tables, found = NamedTables(spark, "test_erasing_once"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def asked(customer):
+        found.add(1)
+        return customer
+
+    # Made-up customers and orders; one order line has no order id, and one table holds none of the ids.
+    customers = spark.createDataFrame([("A", "x"), ("A", "y"), ("B", "x"), (None, "x")], "customer_id string, phone string")
+    orders = spark.createDataFrame([("O1", "A"), ("O2", "B"), (None, "A"), ("O3", None)], "order_id string, customer_id string")
+    tables.write(customers, "silver", "customers")
+    tables.write(customers.where("customer_id = 'B'"), "gold", "dim_customers")
+    tables.write(orders, "silver", "order_items")
+    ids = spark.createDataFrame([("A",), ("A",), (None,), ("Z",)], "customer_id string").coalesce(1)
+    counts = []
+    monkeypatch.setattr(type(ids), "count", lambda frame, count=type(ids).count: counts.append(frame.columns) or count(frame))
+    report = published.erase_customers(tables, ids.select(asked("customer_id").alias("customer_id")),
+                                       [("silver", "customers"), ("gold", "dim_customers")], [("silver", "order_items")])
+    assert sorted(map(tuple, report.collect())) == [
+        ("gold", "dim_customers", 1, 1, 0), ("silver", "customers", 4, 2, 2), ("silver", "order_items", 4, 4, 1)]
+    assert found.value <= 8  # four rows, each looked at for NULL and for its value: once, not for every table
+    assert counts == [["customer_id"], ["customer_id", "phone"]]  # rewritten tables are not counted anew
+    monkeypatch.undo()
+    assert sorted(map(str, tables.read("silver", "order_items").collect())) == sorted(map(str, spark.createDataFrame(
+        [("O1", None), ("O2", "B"), (None, None), ("O3", None)], orders.schema).collect()))
+
+
 def test_landing_another_day_keeps_the_first(spark, tmp_path):
     schema = "response_id long, feed string, fetched_at timestamp, status int, body string"
 
